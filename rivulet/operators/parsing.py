@@ -39,12 +39,26 @@ BAD_AGE = "bad_age"
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 _FIELDS = "__fields"
+_TIME_TEXT = "__time_text"
 
 
 def _with_fields(df: DataFrame, value: str) -> DataFrame:
     return df.withColumn(_FIELDS, csv_fields(F.col(value)))
 
 
+def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add ``exprs`` as columns computed exactly once per row.
+
+    Catalyst may copy a projected expression into every later filter or
+    projection that uses it, so an expensive parse feeding both a validity
+    filter and the output would run several times per row.  Generating the
+    values as one struct through a one-element ``inline`` turns them into
+    plain columns that later operators read instead of recompute.
+    """
+    packed = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
+    return df.select(*[c for c in df.columns if c not in exprs], F.inline(packed))
+
+
 def _field(i: int) -> Column:
     return F.get(F.col(_FIELDS), i)
 
@@ -58,37 +72,36 @@ def parse_int_text(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
+def _time_text(df: DataFrame, i: int) -> DataFrame:
+    return df.withColumn(_TIME_TEXT, trim_control(_field(i)))
+
+
+def _finish(out: DataFrame, reason: Column) -> DataFrame:
+    return out.withColumn("reason", reason).drop(_FIELDS, _TIME_TEXT)
+
+
 def check_word_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``event_time``, ``word`` and ``reason`` for ``time,word`` lines."""
-    out = _with_fields(df, value)
-    event_time = parse_event_time(trim_control(_field(0)))
-    out = out.withColumn("event_time", event_time).withColumn("word", trim_control(_field(1)))
+    out = _time_text(_with_fields(df, value), 0)
+    out = evaluate_once(out, event_time=parse_event_time(F.col(_TIME_TEXT)), word=trim_control(_field(1)))
     reason = F.when(_n_fields() != 2, F.lit(FIELD_COUNT)).when(F.col("event_time").isNull(), F.lit(BAD_TIME))
-    return out.withColumn("reason", reason).drop(_FIELDS)
+    return _finish(out, reason)
 
 
 def check_visit_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``uid``, ``word``, ``ts`` and ``reason`` for ``uid,word,time`` lines."""
-    out = _with_fields(df, value)
-    out = (
-        out.withColumn("uid", _field(0))
-        .withColumn("word", _field(1))
-        .withColumn("ts", parse_event_time(trim_control(_field(2))))
-    )
+    out = _time_text(_with_fields(df, value), 2)
+    out = evaluate_once(out, uid=_field(0), word=_field(1), ts=parse_event_time(F.col(_TIME_TEXT)))
     reason = F.when(_n_fields() < 3, F.lit(FIELD_COUNT)).when(F.col("ts").isNull(), F.lit(BAD_TIME))
-    return out.withColumn("reason", reason).drop(_FIELDS)
+    return _finish(out, reason)
 
 
 def check_profile_lines(df: DataFrame, value: str = "value", time_col: str = "ts1") -> DataFrame:
     """Add ``name``, ``sex``, the time column and ``reason`` for ``name,sex,time`` lines."""
-    out = _with_fields(df, value)
-    out = (
-        out.withColumn("name", _field(0))
-        .withColumn("sex", _field(1))
-        .withColumn(time_col, parse_event_time(trim_control(_field(2))))
-    )
+    out = _time_text(_with_fields(df, value), 2)
+    out = evaluate_once(out, name=_field(0), sex=_field(1), **{time_col: parse_event_time(F.col(_TIME_TEXT))})
     reason = F.when(_n_fields() < 3, F.lit(FIELD_COUNT)).when(F.col(time_col).isNull(), F.lit(BAD_TIME))
-    return out.withColumn("reason", reason).drop(_FIELDS)
+    return _finish(out, reason)
 
 
 def check_age_lines(df: DataFrame, value: str = "value", time_col: str | None = "ts2") -> DataFrame:
@@ -97,14 +110,16 @@ def check_age_lines(df: DataFrame, value: str = "value", time_col: str | None =
     With ``time_col=None`` the line needs only ``name,age``; further fields are
     ignored.
     """
-    out = _with_fields(df, value)
-    out = out.withColumn("name", _field(0)).withColumn("age", parse_int_text(_field(1)))
+    out = _time_text(_with_fields(df, value), 2)
+    cols = {"name": _field(0), "age": parse_int_text(_field(1))}
+    if time_col is not None:
+        cols[time_col] = parse_event_time(F.col(_TIME_TEXT))
+    out = evaluate_once(out, **cols)
     min_fields = 2 if time_col is None else 3
     reason = F.when(_n_fields() < min_fields, F.lit(FIELD_COUNT)).when(F.col("age").isNull(), F.lit(BAD_AGE))
     if time_col is not None:
-        out = out.withColumn(time_col, parse_event_time(trim_control(_field(2))))
         reason = reason.when(F.col(time_col).isNull(), F.lit(BAD_TIME))
-    return out.withColumn("reason", reason).drop(_FIELDS)
+    return _finish(out, reason)
 
 
 def valid(checked: DataFrame) -> DataFrame:

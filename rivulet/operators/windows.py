@@ -6,9 +6,10 @@ falls in ``size / slide`` windows.  Every function groups by Spark's
 ``window`` expression, so on a stream with a watermark the same code frees
 state and emits finished windows in append mode.
 
-Distinct counts come in two forms: ``approx_count_distinct`` (a fixed-size
-HyperLogLog++ sketch per window, the form streams accept) and the exact size of
-the distinct set where the set itself is part of the result.
+Distinct counts come in two forms: an estimate from a fixed-size HyperLogLog
+sketch per window (``hll_sketch_agg``; streams accept it, and sketches of the
+same window merge, so partial results can be stored and resumed), and the exact
+size of the distinct set where the set itself is part of the result.
 """
 
 from __future__ import annotations
@@ -16,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.  0.02 keeps the
-# estimate within a few percent while the sketch stays a few KB per window.
-DEFAULT_RSD = 0.02
+# log2 of the sketch's register count: 2^12 registers give about 1.6% relative
+# error with a sketch of a few KB per window.
+SKETCH_LG_K = 12
+
+
+def estimate_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``col`` (HyperLogLog sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def window_col(time_col: str, size: str, slide: str | None = None) -> Column:
@@ -35,13 +41,13 @@ def window_stats(
     visitor: str,
     size: str,
     slide: str | None = None,
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = SKETCH_LG_K,
     pv: str = "pv",
     uv: str = "uv",
 ) -> DataFrame:
     """Rows (pv) and estimated distinct ``visitor`` values (uv) per window."""
     agg = df.groupBy(window_col(time_col, size, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias(pv), F.approx_count_distinct(visitor, rsd).alias(uv)
+        F.count(F.lit(1)).alias(pv), estimate_distinct(visitor, lg_k).alias(uv)
     )
     return agg.select(*_bounds(), pv, uv)
 
@@ -65,7 +71,7 @@ def window_vocabulary(
     word: str,
     size: str,
     exact: bool = False,
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = SKETCH_LG_K,
 ) -> DataFrame:
     """Distinct words per window (sorted, for stable output) and their number.
 
@@ -74,7 +80,7 @@ def window_vocabulary(
     vocabulary, not by the number of rows.
     """
     words = F.array_sort(F.collect_set(word))
-    n = F.approx_count_distinct(word, rsd)
+    n = estimate_distinct(word, lg_k)
     agg = df.groupBy(window_col(time_col, size).alias("window")).agg(words.alias("words_list"), n.alias("__n"))
     count = F.size("words_list").cast("bigint") if exact else F.col("__n")
     return agg.select(*_bounds(), "words_list", count.alias("word_count"))

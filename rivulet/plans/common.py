@@ -23,7 +23,7 @@ DELAY = "1 minute"
 def lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A recorded line table with its arrival micro-batch."""
     use_utc(spark)
-    return read_table(spark, base_dir, name).withColumn(BATCH, arrival_minute("arrival_ts"))
+    return read_table(spark, base_dir, name, spread=True).withColumn(BATCH, arrival_minute("arrival_ts"))
 
 
 def single_stream_marks(rows: DataFrame, time_col: str, delay: str = DELAY) -> DataFrame:

@@ -23,7 +23,7 @@ from rivulet.sources.tables import read_table
 def records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
     """Recorded message-log records, optionally of one topic."""
     use_utc(spark)
-    df = read_table(spark, base_dir, "feed_messages")
+    df = read_table(spark, base_dir, "feed_messages", spread=True)
     return df.where(F.col("topic") == topic) if topic else df
 
 

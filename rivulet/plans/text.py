@@ -23,7 +23,7 @@ MINUTE = "1 minute"
 
 def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "text_lines")
+    return read_table(spark, base_dir, "text_lines", spread=True)
 
 
 def sql_split_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

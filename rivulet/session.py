@@ -68,7 +68,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     planner falls back to a shuffle join.
     """
     checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    # Without the persist, writing the checkpoint would compute the table a second time.
+    df.persist()
+    try:
+        stored = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)
     return stored

@@ -69,12 +69,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch DataFrame of a recorded table, read with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch DataFrame of a recorded table, read with its declared schema.
+
+    With ``spread=True`` a table that scans as fewer tasks than the cluster has
+    cores (say one file with one row group) is dealt round-robin over all
+    cores, so the per-row parsing that follows runs in parallel.  A large table
+    already scans as many tasks and is left as it is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(
