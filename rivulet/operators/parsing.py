@@ -64,7 +64,8 @@ def _field(i: int) -> Column:
 
 
 def _n_fields() -> Column:
-    return F.size(F.col(_FIELDS))
+    """Number of fields; a NULL line has none."""
+    return F.coalesce(F.size(F.col(_FIELDS)), F.lit(0))
 
 
 def parse_int_text(text: Column) -> Column:
