@@ -26,10 +26,22 @@ def lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name, spread=True).withColumn(BATCH, arrival_minute("arrival_ts"))
 
 
+def stored_marks(per_batch: DataFrame, max_cols: list[str], delay: str = DELAY) -> DataFrame:
+    """Watermarks of a per-batch table, checkpointed and size-checked for broadcast.
+
+    The per-batch table (one row per arrival minute) is kept in memory while the
+    running maxima read it twice; the checkpointed result no longer needs it.
+    """
+    per_batch = per_batch.persist()
+    try:
+        return checked_broadcast(watermarks(per_batch, max_cols, delay))
+    finally:
+        per_batch.unpersist()
+
+
 def single_stream_marks(rows: DataFrame, time_col: str, delay: str = DELAY) -> DataFrame:
     """Checked, broadcast-ready watermarks per batch of one stream's valid rows."""
-    per_batch = batch_maxima(rows, time_col, "__max")
-    return checked_broadcast(watermarks(per_batch, ["__max"], delay))
+    return stored_marks(batch_maxima(rows, time_col, "__max"), ["__max"], delay)
 
 
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
@@ -46,4 +58,4 @@ def two_stream_marks(left: DataFrame, left_time: str, right: DataFrame, right_ti
     l = left.select(BATCH, F.col(left_time).alias("__lmax"), F.lit(None).cast("timestamp").alias("__rmax"))
     r = right.select(BATCH, F.lit(None).cast("timestamp").alias("__lmax"), F.col(right_time).alias("__rmax"))
     per_batch = l.unionByName(r).groupBy(BATCH).agg(F.max("__lmax").alias("__lmax"), F.max("__rmax").alias("__rmax"))
-    return checked_broadcast(watermarks(per_batch, ["__lmax", "__rmax"], delay))
+    return stored_marks(per_batch, ["__lmax", "__rmax"], delay)

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import DEFAULT_DISPLAY_ZONE, format_in_zone
-from rivulet.operators.batches import BATCH, batch_maxima, final_watermark, is_late_row, is_late_window, watermarks
+from rivulet.operators.batches import BATCH, batch_maxima, final_watermark, is_late_row, is_late_window
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_word_lines, rejected, valid
 from rivulet.operators.windows import window_counts, window_stats, with_window_end
-from rivulet.plans.common import DELAY, lines, single_stream_marks, with_marks
-from rivulet.session import checked_broadcast
+from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
 
 MINUTE = "1 minute"
 
@@ -119,7 +118,7 @@ def word_watermark_history(spark: SparkSession, base_dir: str, zone: str = DEFAU
     """
     checked = check_word_lines(lines(spark, base_dir, "word_lines"))
     times = checked.select(BATCH, F.when(F.col("reason").isNull(), F.col("event_time")).alias("event_time"))
-    marks = checked_broadcast(watermarks(batch_maxima(times, "event_time", "__max"), ["__max"], DELAY))
+    marks = stored_marks(batch_maxima(times, "event_time", "__max"), ["__max"], DELAY)
     return marks.where(F.col("watermark_after").isNotNull()).select(
         BATCH, F.col("watermark_after").alias("watermark"), format_in_zone("watermark_after", zone).alias("watermark_local")
     )

@@ -77,3 +77,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)
     return stored
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    RocksDB holds state off the JVM heap and spills to local disk, so running
+    counts, de-duplication keys and join buffers can outgrow executor memory.
+    The provider is fixed by a query's first checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) in (None, ""):
+        spark.conf.set(key, ROCKSDB_PROVIDER)

@@ -22,13 +22,16 @@ from rivulet.operators.joins import enrich, interval_join
 from rivulet.operators.parsing import check_age_lines, check_profile_lines, check_visit_lines, check_word_lines, rejected, valid
 from rivulet.operators.tokenize import message_text, tokenize
 from rivulet.operators.windows import window_stats
-from rivulet.session import fresh_dir, use_utc
+from rivulet.session import fresh_dir, prefer_rocksdb_state, use_utc
 from rivulet.sources.kafka import WORD_FEED_TOPIC, payload
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.sinks import BatchFolders, KeyedUpsert, Snapshots, read_latest, start
 
 DELAY = "1 minute"
 
+# Pairs are formed within this many seconds after the profile line.
+PAIR_SECONDS = 600
+
 
 # ---- builders (stream in, stream out) -------------------------------------------------
 
@@ -60,7 +63,8 @@ def build_interval_join(profiles: DataFrame, ages: DataFrame, delay: str | None
     """Profile-age pairs within ten minutes, both streams watermarked by ``delay``."""
     p = valid(check_profile_lines(profiles)).select(F.col("line_id").alias("left_line_id"), "name", "sex", "ts1")
     a = valid(check_age_lines(ages)).select(F.col("line_id").alias("right_line_id"), "name", "age", "ts2")
-    joined = interval_join(p, a, "name", "ts1", "ts2", "10 minutes", delay, how)
+    buckets = PAIR_SECONDS if how == "inner" else None
+    joined = interval_join(p, a, "name", "ts1", "ts2", "10 minutes", delay, how, bucket_seconds=buckets)
     return joined.select("left_line_id", "right_line_id", "name", "sex", "ts1", "age", "ts2")
 
 
@@ -77,6 +81,7 @@ def start_finished_minute_pv_uv(
     lines: DataFrame, out: str, quarantine: str, checkpoint: str, available_now: bool = False, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each finished window once to ``out``; bad lines go to ``quarantine``."""
+    prefer_rocksdb_state(lines.sparkSession)
     stats = start(
         build_finished_minute_pv_uv(lines),
         "append",
@@ -109,6 +114,7 @@ def start_ingest_word_lines(
     replayed after a failure, so every line is stored once however often the
     job stops and restarts.
     """
+    prefer_rocksdb_state(lines.sparkSession)
     typed_writer = BatchFolders(table, partition_by=["event_date"])
     bad_writer = BatchFolders(quarantine)
 
@@ -128,6 +134,7 @@ def start_ingest_word_lines(
 
 def start_token_count_upsert(records: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Merge each batch's changed token counts into a table keyed by word."""
+    prefer_rocksdb_state(records.sparkSession)
     counts = build_token_count(records).withColumnRenamed("value", "word")
     return start(
         counts,
@@ -141,6 +148,7 @@ def start_token_count_upsert(records: DataFrame, table: str, checkpoint: str, av
 
 def start_word_count_complete(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep the complete running word count of each batch as a table version."""
+    prefer_rocksdb_state(lines.sparkSession)
     return start(
         build_word_count(lines),
         "complete",

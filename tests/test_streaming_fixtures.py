@@ -271,3 +271,32 @@ def test_keyed_upsert_replay_changes_nothing(spark):
     writer(batch1, 1)
     writer(batch1, 1)  # the same batch again, as after a restart
     assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_finished_minutes_job_restarts_without_writing_twice(spark):
+    src = SteppedSource(spark, LINE_SCHEMA)
+    out, bad, ckpt = scratch(), scratch(), scratch()
+
+    def rows(*pairs):
+        return [(i, ARRIVAL, v) for i, v in pairs]
+
+    first = jobs.start_finished_minute_pv_uv(src.stream(), out, bad, ckpt)
+    src.queries.extend(first)
+    src.step(rows((1, "2024-11-13 10:00:10,a"), (2, "not a line")))
+    src.step(rows((3, "2024-11-13 10:02:10,b")))
+    for q in first:
+        q.stop()
+    src.queries.clear()
+    src.stage(rows((4, "2024-11-13 10:04:10,c"), (5, "2024-11-13 99:00:00,x")))
+    second = jobs.start_finished_minute_pv_uv(src.stream(), out, bad, ckpt)
+    src.queries.extend(second)
+    for q in second:
+        q.processAllAvailable()
+    src.step(rows((6, "2024-11-13 10:06:10,d")))
+    windows = [r.window_start.strftime("%H:%M") for r in spark.read.parquet(out).collect()]
+    reasons = sorted((r.line_id, r.reason) for r in spark.read.parquet(bad).collect())
+    for q in second:
+        q.stop()
+    assert sorted(windows) == ["10:00", "10:02", "10:04"]
+    assert reasons == [(2, "field_count"), (5, "bad_time")]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
