@@ -31,6 +31,18 @@ def interval(delay: str) -> Column:
     return F.expr(f"INTERVAL {delay}")
 
 
+def with_event_time(df: DataFrame, time_col: str, delay: str) -> DataFrame:
+    """Declare ``time_col`` the event time of a stream, allowing ``delay`` of lateness.
+
+    Text and zone-less timestamps are cast to ``TIMESTAMP`` first, since a
+    watermark needs one; the watermark is the largest time seen minus ``delay``.
+    """
+    dtype = dict(df.dtypes)[time_col]
+    if dtype != "timestamp":
+        df = df.withColumn(time_col, F.col(time_col).cast("timestamp"))
+    return df.withWatermark(time_col, delay)
+
+
 def arrival_minute(arrival: Column | str) -> Column:
     """Micro-batch of a line: its arrival time truncated to the minute."""
     c = F.col(arrival) if isinstance(arrival, str) else arrival

@@ -163,3 +163,36 @@ def sentence_words(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     return staged.where(F.col("timestamp").isNotNull()).select(
         *keep, F.posexplode("__words").alias("pos", "word"), "timestamp"
     )
+
+
+# Line layouts by name, for ``parse_lines``.
+LAYOUTS = {
+    "word": check_word_lines,
+    "visit": check_visit_lines,
+    "profile": check_profile_lines,
+    "age": check_age_lines,
+    "age_pair": lambda df, value="value": check_age_lines(df, value, time_col=None),
+}
+
+
+def parse_lines(df: DataFrame, layout: str, on_error: str = "drop", value: str = "value") -> DataFrame:
+    """Typed rows of ``layout`` lines, with the chosen handling of bad lines.
+
+    ``on_error``: ``"drop"`` leaves bad lines out (route them to a quarantine
+    table with ``rejected(check_*(df))``), ``"null"`` keeps them with NULL typed
+    columns, and ``"fail"`` stops the job at the first bad line.
+    """
+    checked = LAYOUTS[layout](df, value=value)
+    if on_error == "drop":
+        return valid(checked)
+    typed = [c for c in checked.columns if c not in df.columns and c != "reason"]
+    if on_error == "null":
+        bad = F.col("reason").isNotNull()
+        return checked.select(
+            *[F.when(~bad, F.col(c)).alias(c) if c in typed else F.col(c) for c in checked.columns if c != "reason"]
+        )
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit(f"bad {layout} line ("), F.col("reason"), F.lit("): "), F.col(value)))
+        guard = F.when(F.col("reason").isNotNull(), failure)
+        return checked.where(guard.isNull()).drop("reason")
+    raise ValueError(f"on_error must be drop, null or fail, not {on_error!r}")

@@ -103,3 +103,8 @@ def stream_table(
         return reader.load(path)
     parent, file_name = os.path.split(path)
     return reader.option("pathGlobFilter", file_name).load(parent)
+
+
+def static_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small static table from local rows (for dimensions that fit in code)."""
+    return spark.createDataFrame(rows, schema)

@@ -177,7 +177,10 @@ def _line_rows(rows):
 
 def _run_join(spark, name, how, steps):
     left, right = SteppedSource(spark, LINE_SCHEMA), SteppedSource(spark, LINE_SCHEMA)
-    joined = jobs.build_interval_join(left.stream(), right.stream(), how=how)
+    if how == "inner_unbounded":
+        joined = jobs.build_interval_join(left.stream(), right.stream(), delay=None)
+    else:
+        joined = jobs.build_interval_join(left.stream(), right.stream(), how=how)
     q = start(joined, "append", "memory", name=name, checkpoint=scratch())
     for lrows, rrows in steps:
         if lrows:
@@ -300,3 +303,58 @@ def test_finished_minutes_job_restarts_without_writing_twice(spark):
     assert sorted(windows) == ["10:00", "10:02", "10:04"]
     assert reasons == [(2, "field_count"), (5, "bad_time")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
+def test_unbounded_stream_join_keeps_late_rows(spark):
+    out = _run_join(spark, "fixture_e4", "inner_unbounded", [(LEFT[:3], RIGHT[:1]), (LEFT[3:], RIGHT[1:])])
+    assert len(out) == 9
+
+
+def test_update_mode_emits_changed_windows_and_drops_late_rows(spark):
+    from rivulet.operators.batches import with_event_time
+
+    src = SteppedSource(spark, VALUE)
+    rows = with_event_time(parse_word_lines(src.stream()).select("event_time", "word"), "event_time", "1 minute")
+    q = start(window_stats(rows, "event_time", "word", "1 minute"), "update", "memory", name="fixture_w7", checkpoint=scratch())
+    src.queries.append(q)
+    src.step([("2024-11-13 10:00:10,a",), ("2024-11-13 10:00:20,b",)])
+    src.step([("2024-11-13 10:00:30,a",), ("2024-11-13 10:05:00,c",)])
+    src.step([("2024-11-13 10:00:40,late",)])
+    got = [(r.window_start.strftime("%H:%M"), r.pv, r.uv) for r in memory_rows(spark, "fixture_w7")]
+    q.stop()
+    assert sorted(got) == [("10:00", 2, 2), ("10:00", 3, 2), ("10:05", 1, 1)]
+
+
+def test_dedup_all_columns_in_steps(spark):
+    src = SteppedSource(spark, VALUE)
+    kept = jobs.build_dedup_visits(src.stream(), None)
+    q = start(kept, "append", "memory", name="fixture_d2", checkpoint=scratch())
+    src.queries.append(q)
+    src.step([("1,a,2024-11-13 10:00:00",), ("1,a,2024-11-13 10:00:00",), ("1,b,2024-11-13 10:00:00",)])
+    src.step([("1,a,2024-11-13 10:00:00",), ("2,a,2024-11-13 10:05:00",)])
+    src.step([("3,a,2024-11-13 10:00:00",)])  # late: at or before the watermark 10:04:00
+    got = sorted((r.uid, r.word) for r in memory_rows(spark, "fixture_d2"))
+    q.stop()
+    assert got == [("1", "a"), ("1", "b"), ("2", "a")]
+
+
+def test_console_sink_with_trigger(spark):
+    src = SteppedSource(spark, VALUE)
+    src.stage([("apple kiwi",)])
+    q = start(jobs.build_word_count(src.stream()), "complete", "console", checkpoint=scratch(), name="console_demo",
+              available_now=True, truncate=False)
+    q.awaitTermination()
+    assert q.exception() is None
+
+
+def test_parse_lines_error_handling(spark):
+    from pyspark.errors import PySparkException
+
+    from rivulet.operators.parsing import parse_lines
+    from rivulet.sources.tables import static_table
+
+    df = static_table(spark, [("tom,12",), ("tom, 12",), ("jerry,10,extra",)], "value string")
+    assert [r.age for r in parse_lines(df, "age_pair").collect()] == [12, 10]
+    assert [r.age for r in parse_lines(df, "age_pair", on_error="null").collect()] == [12, None, 10]
+    with pytest.raises(PySparkException):
+        parse_lines(df, "age_pair", on_error="fail").collect()
