@@ -18,6 +18,7 @@ JOBS = {
     "late_row_drop_counts": words.late_row_drop_counts,
     "word_watermark_history": words.word_watermark_history,
     "first_arrival_per_word": words.first_arrival_per_word,
+    "event_lag_by_hour": words.event_lag_by_hour,
     "ingest_word_lines_table": jobs.ingest_word_lines_table,
     "resume_minute_pv_uv_after_stop": resume.resume_minute_pv_uv_after_stop,
     "sql_split_tokens": text.sql_split_tokens,

@@ -129,3 +129,37 @@ def first_arrival_per_word(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = word_rows(spark, base_dir)
     on_time = with_marks(rows, single_stream_marks(rows, "event_time")).where(~is_late_row("event_time"))
     return first_per_key(on_time, ["word"], [BATCH, "line_id"], ["event_time", "line_id"])
+
+
+# Lag percentiles reported by ``event_lag_by_hour``.
+LAG_PERCENTILES = [0.5, 0.95, 0.99]
+
+
+def event_lag_by_hour(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """How late word events arrive, per hour of arrival: the evidence for choosing a watermark delay.
+
+    Lag is arrival time minus event time, in seconds (negative for events
+    stamped in the future).  Percentiles come from ``percentile_approx``, a
+    mergeable summary aggregated per task before the shuffle.  ``beyond_delay``
+    counts rows later than ``delay_seconds``: the rows a watermark of that delay
+    puts at risk.
+    """
+    rows = word_rows(spark, base_dir)
+    lag = ((F.unix_micros("arrival_ts") - F.unix_micros("event_time")) / F.lit(1_000_000)).alias("lag")
+    staged = rows.select("arrival_ts", lag)
+    hourly = staged.groupBy(F.window("arrival_ts", "1 hour").alias("window")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("lag", LAG_PERCENTILES, 10_000).alias("p"),
+        F.max("lag").alias("lag_max"),
+        F.sum(F.when(F.col("lag") > delay_seconds, 1).otherwise(0)).cast("bigint").alias("beyond_delay"),
+    )
+    return hourly.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "rows",
+        F.col("p")[0].alias("lag_p50"),
+        F.col("p")[1].alias("lag_p95"),
+        F.col("p")[2].alias("lag_p99"),
+        "lag_max",
+        "beyond_delay",
+    )

@@ -4,15 +4,18 @@
 query name and checkpoint.  Three ``foreachBatch`` writers make update and
 complete output into tables that survive restarts:
 
-* ``BatchFolders`` writes each micro-batch to its own folder named by batch id,
-  overwriting it on a replay, so a batch re-run after a failure is stored once;
+* ``BatchFolders`` writes each micro-batch to its own folder named by batch id;
+  a batch replayed after a failure is skipped if its folder is complete, so it
+  is stored once;
 * ``KeyedUpsert`` merges each batch's changed rows into a table keyed by the
   given columns.  Update mode emits running totals, so a merge replaces rows and
   a replayed batch changes nothing;
 * ``Snapshots`` keeps the complete result of the latest batch.
 
 Tables written by ``KeyedUpsert`` and ``Snapshots`` are folders of versions
-``v=<batch id>``; ``read_latest`` reads the newest committed one.  Each version
+``v=<batch id>``; ``read_latest`` reads the newest committed one.  A replayed
+batch whose version is committed is skipped.  Only a folder of the same batch
+that an interrupted attempt left incomplete is ever written over.  Each version
 is a full copy, which suits results bounded by a vocabulary or key set; a
 table format with MERGE support is the choice for larger keyed tables.
 """
@@ -76,6 +79,11 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _mark_committed(spark: SparkSession, version_path: str) -> None:
     fs, p, jvm = _fs(spark, version_path)
     fs.create(jvm.org.apache.hadoop.fs.Path(p, _COMMITTED), True).close()
@@ -98,10 +106,13 @@ class BatchFolders:
         self.partition_by = partition_by or []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self.path}/batch={batch_id}"
+        if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
         w = batch.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.path}/batch={batch_id}")
+        w.parquet(target)
 
 
 class KeyedUpsert:
@@ -113,6 +124,8 @@ class KeyedUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_id in committed_versions(spark, self.path):
+            return
         earlier = [v for v in committed_versions(spark, self.path) if v < batch_id]
         merged = batch
         if earlier:
@@ -131,5 +144,7 @@ class Snapshots:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/v={batch_id}"
+        if _exists(batch.sparkSession, f"{target}/{_COMMITTED}"):
+            return
         batch.write.mode("overwrite").parquet(target)
         _mark_committed(batch.sparkSession, target)
