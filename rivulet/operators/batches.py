@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 
 BATCH = "batch_minute"
 
+# Partitions for the per-minute table.  It holds one row per arrival minute
+# (about 10,000 per week), so a few partitions by day carry it whatever the
+# data volume; the window by day, the per-day maxima and their join all reuse
+# this partitioning instead of shuffling again.
+MINUTE_TABLE_PARTITIONS = 8
+
 
 def interval(delay: str) -> Column:
     """Interval literal from a duration such as ``"1 minute"``."""
@@ -57,7 +63,7 @@ def batch_maxima(rows: DataFrame, time_col: str, name: str, batch_col: str = BAT
 def _running_max(per_batch: DataFrame, batch_col: str, cols: list[str]) -> DataFrame:
     """For each column, its maximum over earlier batches (``<c>_before``) and through this one."""
     day = "__day"
-    staged = per_batch.withColumn(day, F.date_trunc("day", batch_col))
+    staged = per_batch.withColumn(day, F.date_trunc("day", batch_col)).repartition(MINUTE_TABLE_PARTITIONS, day)
     in_day = Window.partitionBy(day).orderBy(batch_col)
     earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
     through_in_day = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,7 +77,8 @@ def _running_max(per_batch: DataFrame, batch_col: str, cols: list[str]) -> DataF
     days = staged.groupBy(day).agg(*[F.max(c).alias(c) for c in cols])
     earlier_days = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(day, *[F.max(c).over(earlier_days).alias(f"{c}__d") for c in cols])
-    joined = within.join(days, day)
+    # One row per day of the time span: a few hundred rows even for a year.
+    joined = within.join(F.broadcast(days), day)
     return joined.select(
         batch_col,
         *[F.greatest(f"{c}__b", f"{c}__d").alias(f"{c}_before") for c in cols],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.batches import BATCH, arrival_minute, batch_maxima, watermarks
+from rivulet.operators.batches import BATCH, MINUTE_TABLE_PARTITIONS, arrival_minute, batch_maxima, watermarks
 from rivulet.session import checked_broadcast, use_utc
 from rivulet.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def stored_marks(per_batch: DataFrame, max_cols: list[str], delay: str = DELAY)
     The per-batch table (one row per arrival minute) is kept in memory while the
     running maxima read it twice; the checkpointed result no longer needs it.
     """
-    per_batch = per_batch.persist()
+    per_batch = per_batch.coalesce(MINUTE_TABLE_PARTITIONS).persist()
     try:
         return checked_broadcast(watermarks(per_batch, max_cols, delay))
     finally:
