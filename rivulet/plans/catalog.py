@@ -9,7 +9,7 @@ JOBS = {
     "parse_word_lines": words.parse_word_lines,
     "word_lines_quarantine": words.word_lines_quarantine,
     "zone_formatted_event_times": words.zone_formatted_event_times,
-    "event_window_pv_uv_sorted": words.event_window_pv_uv_sorted,
+    "event_window_pv_uv_sorted": jobs.event_window_pv_uv_sorted,
     "sliding_word_counts": words.sliding_word_counts,
     "finished_minute_pv_uv": words.finished_minute_pv_uv,
     "finished_minute_word_counts": words.finished_minute_word_counts,
@@ -23,9 +23,9 @@ JOBS = {
     "resume_minute_pv_uv_after_stop": resume.resume_minute_pv_uv_after_stop,
     "sql_split_tokens": text.sql_split_tokens,
     "space_split_tokens_with_time": text.space_split_tokens_with_time,
-    "word_count_complete": text.word_count_complete,
-    "arrival_minute_vocabulary": text.arrival_minute_vocabulary,
-    "arrival_minute_word_counts": text.arrival_minute_word_counts,
+    "word_count_complete": jobs.word_count_complete,
+    "arrival_minute_vocabulary": jobs.arrival_minute_vocabulary,
+    "arrival_minute_word_counts": jobs.arrival_minute_word_counts,
     "sentence_time_lines_to_words": text.sentence_time_lines_to_words,
     "kafka_line_publish": text.kafka_line_publish,
     "parse_visit_lines": visits.parse_visit_lines,
@@ -37,7 +37,7 @@ JOBS = {
     "dedup_then_minute_pv_uv": visits.dedup_then_minute_pv_uv,
     "parse_profile_lines": people.parse_profile_lines,
     "parse_age_lines": people.parse_age_lines,
-    "age_stream_enrichment": people.age_stream_enrichment,
+    "age_stream_enrichment": jobs.age_enrichment,
     "unknown_names_in_age_stream": people.unknown_names_in_age_stream,
     "enriched_ages_by_sex_per_window": people.enriched_ages_by_sex_per_window,
     "profile_age_interval_join": people.profile_age_interval_join,
@@ -47,10 +47,10 @@ JOBS = {
     "late_join_rows": people.late_join_rows,
     "join_watermark_history": people.join_watermark_history,
     "resume_interval_join_after_stop": resume.resume_interval_join_after_stop,
-    "kafka_record_view": feed.kafka_record_view,
+    "kafka_record_view": jobs.record_view_stream,
     "nonword_tokens": feed.nonword_tokens,
-    "kafka_word_count_update": feed.kafka_word_count_update,
-    "kafka_messages_per_key": feed.kafka_messages_per_key,
+    "kafka_word_count_update": jobs.token_count_update,
+    "kafka_messages_per_key": jobs.messages_per_key,
     "kafka_minute_vocabulary": feed.kafka_minute_vocabulary,
     "kafka_sliding_word_counts": feed.kafka_sliding_word_counts,
     "kafka_retry_dedup": feed.kafka_retry_dedup,

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.aggregates import running_count
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.tokenize import message_text, tokenize
 from rivulet.operators.windows import window_counts, window_vocabulary
 from rivulet.session import use_utc
-from rivulet.sources.kafka import WORD_FEED_TOPIC, record_view
+from rivulet.sources.kafka import WORD_FEED_TOPIC
 from rivulet.sources.tables import read_table
+from rivulet.streaming import jobs
 
 
 def records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -34,8 +34,11 @@ def feed_tokens(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("ti
 
 
 def kafka_record_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record with key and value as text, with topic, partition, offset and time."""
-    return record_view(records(spark, base_dir))
+    """Every record with key and value as text, with topic, partition, offset and time.
+
+    Runs the streaming job over the recording to its end (``jobs.record_view_stream``).
+    """
+    return jobs.record_view_stream(spark, base_dir)
 
 
 def nonword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,15 +48,19 @@ def nonword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kafka_word_count_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total occurrences of each token in the word feed (the last count a running job emits)."""
-    tokens = feed_tokens(spark, base_dir, keep=())
-    return running_count(tokens.withColumnRenamed("token", "value"), ["value"])
+    """Total occurrences of each token in the word feed (the last count a running job emits).
+
+    Runs the streaming job over the recording to its end (``jobs.token_count_update``).
+    """
+    return jobs.token_count_update(spark, base_dir)
 
 
 def kafka_messages_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of the word feed per record key (NULL keys form one group)."""
-    keyed = records(spark, base_dir, WORD_FEED_TOPIC).select(F.col("key").cast("string").alias("key"))
-    return running_count(keyed, ["key"])
+    """Records of the word feed per record key (NULL keys form one group).
+
+    Runs the streaming job over the recording to its end (``jobs.messages_per_key``).
+    """
+    return jobs.messages_per_key(spark, base_dir)
 
 
 def kafka_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import DISPLAY_FORMAT
-from rivulet.operators.aggregates import word_count
 from rivulet.operators.parsing import sentence_words
 from rivulet.operators.tokenize import tokenize
-from rivulet.operators.windows import window_counts, window_vocabulary
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
+from rivulet.streaming import jobs
 
 MINUTE = "1 minute"
 
@@ -38,9 +37,11 @@ def space_split_tokens_with_time(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def word_count_complete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every space-separated piece over all lines (empty pieces are words too)."""
-    words = tokenize(text_lines(spark, base_dir), "value", "sql", token="word", pos=None)
-    return word_count(words, "word", "cnt")
+    """Occurrences of every space-separated piece over all lines (empty pieces are words too).
+
+    Runs the streaming job over the recording to its end (``jobs.word_count_complete``).
+    """
+    return jobs.word_count_complete(spark, base_dir)
 
 
 def _arrival_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,14 +49,19 @@ def _arrival_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrival_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct words per minute of arrival time and an estimate of their number."""
-    return window_vocabulary(_arrival_words(spark, base_dir), "arrival_ts", "word", MINUTE)
+    """Distinct words per minute of arrival time and an estimate of their number.
+
+    Runs the streaming job over the recording to its end (``jobs.arrival_minute_vocabulary``).
+    """
+    return jobs.arrival_minute_vocabulary(spark, base_dir)
 
 
 def arrival_minute_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count of each word per minute of arrival time, sorted by window."""
-    counts = window_counts(_arrival_words(spark, base_dir), "arrival_ts", ["word"], MINUTE)
-    return counts.orderBy("window_start")
+    """Count of each word per minute of arrival time, sorted by window.
+
+    Runs the streaming job over the recording to its end (``jobs.arrival_minute_word_counts``).
+    """
+    return jobs.arrival_minute_word_counts(spark, base_dir)
 
 
 def sentence_time_lines_to_words(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ table format with MERGE support is the choice for larger keyed tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 _COMMITTED = "_COMMITTED"
@@ -130,7 +133,10 @@ class KeyedUpsert:
         merged = batch
         if earlier:
             current = spark.read.schema(batch.schema).parquet(f"{self.path}/v={earlier[-1]}")
-            merged = current.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+            changed = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
+            # NULL is a key value here (records without a key form one group).
+            same = [current[k].eqNullSafe(changed[f"__k_{k}"]) for k in self.keys]
+            merged = current.join(changed, reduce(lambda a, b: a & b, same), "left_anti").unionByName(batch)
         target = f"{self.path}/v={batch_id}"
         merged.write.mode("overwrite").parquet(target)
         _mark_committed(spark, target)

@@ -9,6 +9,8 @@ RUN_WHEN_BUILT = {
     "ingest_word_lines_table", "word_count_upsert_table", "kafka_line_publish",
     "dedup_visits_within_watermark", "kafka_finished_minute_pv_uv",
     "resume_minute_pv_uv_after_stop", "resume_interval_join_after_stop",
+    "word_count_complete", "kafka_word_count_update", "kafka_messages_per_key", "kafka_record_view",
+    "age_stream_enrichment", "arrival_minute_vocabulary", "arrival_minute_word_counts", "event_window_pv_uv_sorted",
 }
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
@@ -40,5 +42,5 @@ def test_watermarks_join_by_broadcast(spark, small_dir):
 
 
 def test_static_people_join_checks_size_before_broadcast(spark, small_dir):
-    plan = plan_of(JOBS["age_stream_enrichment"](spark, small_dir))
+    plan = plan_of(JOBS["enriched_ages_by_sex_per_window"](spark, small_dir))
     assert "BroadcastHashJoin" in plan

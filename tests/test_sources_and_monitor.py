@@ -9,7 +9,6 @@ import time
 
 from pyspark.errors import AnalysisException
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import word_count
 from rivulet.operators.tokenize import tokenize

@@ -5,7 +5,6 @@ arrival minute per micro-batch, and the rows it emits are compared with the
 backfill of the same slice.
 """
 
-import os
 import tempfile
 from collections import defaultdict
 
