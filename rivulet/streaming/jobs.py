@@ -425,3 +425,35 @@ def event_window_pv_uv_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     schema = "window_start timestamp, window_end timestamp, pv bigint, uv bigint"
     return _latest_or_empty(spark, f"{root}/table", schema).orderBy("window_start")
+
+
+def start_dedup_visits(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    keys: list[str] | None = ("uid",),
+    bounded: bool = False,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append the first on-time visit per key to ``out`` (``keys=None``: all columns).
+
+    ``ts`` stays in the output so the watermark keeps dropping late rows.
+    """
+    prefer_rocksdb_state(lines.sparkSession)
+    kept = build_dedup_visits(lines, list(keys) if keys else None, bounded=bounded)
+    return start(kept, "append", "parquet", out, checkpoint, "dedup_visits", available_now=available_now)
+
+
+def start_interval_join(
+    profiles: DataFrame,
+    ages: DataFrame,
+    out: str,
+    checkpoint: str,
+    how: str = "inner",
+    delay: str | None = DELAY,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append profile-age pairs (and, for ``leftOuter``, final misses) to ``out``."""
+    prefer_rocksdb_state(profiles.sparkSession)
+    pairs = build_interval_join(profiles, ages, delay=delay, how=how)
+    return start(pairs, "append", "parquet", out, checkpoint, "profile_age_join", available_now=available_now)

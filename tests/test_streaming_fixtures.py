@@ -358,3 +358,34 @@ def test_parse_lines_error_handling(spark):
     assert [r.age for r in parse_lines(df, "age_pair", on_error="null").collect()] == [12, None, 10]
     with pytest.raises(PySparkException):
         parse_lines(df, "age_pair", on_error="fail").collect()
+
+
+def test_started_interval_join_resumes_from_its_checkpoint(spark):
+    left, right = SteppedSource(spark, LINE_SCHEMA), SteppedSource(spark, LINE_SCHEMA)
+    out, ckpt = scratch(), scratch()
+    left.stage(_line_rows(LEFT[:3]))
+    right.stage(_line_rows(RIGHT[:1]))
+    q = jobs.start_interval_join(left.stream(), right.stream(), out, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    left.stage(_line_rows(LEFT[3:]))
+    right.stage(_line_rows(RIGHT[1:]))
+    q = jobs.start_interval_join(left.stream(), right.stream(), out, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.left_line_id, r.right_line_id) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 101), (3, 104), (7, 102), (8, 102), (9, 102), (10, 102), (12, 103)]
+
+
+def test_started_dedup_writes_each_uid_once_across_restarts(spark):
+    src = SteppedSource(spark, VALUE)
+    out, ckpt = scratch(), scratch()
+    src.stage([("1,a,2024-11-13 10:00:00",), ("2,b,2024-11-13 10:00:05",)])
+    q = jobs.start_dedup_visits(src.stream(), out, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    src.stage([("1,a,2024-11-13 10:00:30",), ("3,c,2024-11-13 10:01:00",)])
+    q = jobs.start_dedup_visits(src.stream(), out, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(r.uid for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
