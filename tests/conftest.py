@@ -42,3 +42,8 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")

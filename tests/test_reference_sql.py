@@ -1,4 +1,4 @@
-"""Every job against its reference SQL on DuckDB, over the sf0.01 tables."""
+"""Every job against its reference SQL on DuckDB, over the sf0.01 tables and the odd-row tables."""
 
 import pytest
 
@@ -16,5 +16,13 @@ def test_matches_reference_sql(spark, sf_dir, name):
     assert_same(actual, expected, estimated=is_estimate(SQL[name]))
 
 
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same on tables salted with NULLs, repeated rows and repeated keys."""
+    actual = JOBS[name](spark, odd_dir).toPandas()
+    expected = duck(odd_dir, SQL[name])
+    assert_same(actual, expected, estimated=is_estimate(SQL[name]))
+
+
 def test_every_sql_file_names_a_job():
     assert set(SQL) <= set(JOBS)
