@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
-    spark = SparkSession.builder.appName(f"rivulet-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"rivulet-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
     return 0
 
