@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from rivulet.plans import feed, people, resume, text, values, visits, words
-from rivulet.streaming import jobs
+from rivulet.streaming import recorded
 
 JOBS = {
     "parse_word_lines": words.parse_word_lines,
     "word_lines_quarantine": words.word_lines_quarantine,
     "zone_formatted_event_times": words.zone_formatted_event_times,
-    "event_window_pv_uv_sorted": jobs.event_window_pv_uv_sorted,
+    "event_window_pv_uv_sorted": recorded.event_window_pv_uv_sorted,
     "sliding_word_counts": words.sliding_word_counts,
     "finished_minute_pv_uv": words.finished_minute_pv_uv,
     "finished_minute_word_counts": words.finished_minute_word_counts,
@@ -19,13 +19,13 @@ JOBS = {
     "word_watermark_history": words.word_watermark_history,
     "first_arrival_per_word": words.first_arrival_per_word,
     "event_lag_by_hour": words.event_lag_by_hour,
-    "ingest_word_lines_table": jobs.ingest_word_lines_table,
+    "ingest_word_lines_table": recorded.ingest_word_lines_table,
     "resume_minute_pv_uv_after_stop": resume.resume_minute_pv_uv_after_stop,
     "sql_split_tokens": text.sql_split_tokens,
     "space_split_tokens_with_time": text.space_split_tokens_with_time,
-    "word_count_complete": jobs.word_count_complete,
-    "arrival_minute_vocabulary": jobs.arrival_minute_vocabulary,
-    "arrival_minute_word_counts": jobs.arrival_minute_word_counts,
+    "word_count_complete": recorded.word_count_complete,
+    "arrival_minute_vocabulary": recorded.arrival_minute_vocabulary,
+    "arrival_minute_word_counts": recorded.arrival_minute_word_counts,
     "sentence_time_lines_to_words": text.sentence_time_lines_to_words,
     "kafka_line_publish": text.kafka_line_publish,
     "parse_visit_lines": visits.parse_visit_lines,
@@ -37,7 +37,7 @@ JOBS = {
     "dedup_then_minute_pv_uv": visits.dedup_then_minute_pv_uv,
     "parse_profile_lines": people.parse_profile_lines,
     "parse_age_lines": people.parse_age_lines,
-    "age_stream_enrichment": jobs.age_enrichment,
+    "age_stream_enrichment": recorded.age_enrichment,
     "unknown_names_in_age_stream": people.unknown_names_in_age_stream,
     "enriched_ages_by_sex_per_window": people.enriched_ages_by_sex_per_window,
     "profile_age_interval_join": people.profile_age_interval_join,
@@ -47,15 +47,15 @@ JOBS = {
     "late_join_rows": people.late_join_rows,
     "join_watermark_history": people.join_watermark_history,
     "resume_interval_join_after_stop": resume.resume_interval_join_after_stop,
-    "kafka_record_view": jobs.record_view_stream,
+    "kafka_record_view": recorded.record_view_stream,
     "nonword_tokens": feed.nonword_tokens,
-    "kafka_word_count_update": jobs.token_count_update,
-    "kafka_messages_per_key": jobs.messages_per_key,
+    "kafka_word_count_update": recorded.token_count_update,
+    "kafka_messages_per_key": recorded.messages_per_key,
     "kafka_minute_vocabulary": feed.kafka_minute_vocabulary,
     "kafka_sliding_word_counts": feed.kafka_sliding_word_counts,
     "kafka_retry_dedup": feed.kafka_retry_dedup,
     "kafka_finished_minute_pv_uv": feed.kafka_finished_minute_pv_uv,
-    "word_count_upsert_table": jobs.word_count_upsert_table,
+    "word_count_upsert_table": recorded.word_count_upsert_table,
     "region_union_sum": values.region_union_sum,
     "value_increment": values.value_increment,
 }

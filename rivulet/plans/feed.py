@@ -17,7 +17,7 @@ from rivulet.operators.windows import window_counts, window_vocabulary
 from rivulet.session import use_utc
 from rivulet.sources.kafka import WORD_FEED_TOPIC
 from rivulet.sources.tables import read_table
-from rivulet.streaming import jobs
+from rivulet.streaming import recorded
 
 
 def records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -36,9 +36,9 @@ def feed_tokens(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("ti
 def kafka_record_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record with key and value as text, with topic, partition, offset and time.
 
-    Runs the streaming job over the recording to its end (``jobs.record_view_stream``).
+    Runs the streaming job over the recording to its end (``recorded.record_view_stream``).
     """
-    return jobs.record_view_stream(spark, base_dir)
+    return recorded.record_view_stream(spark, base_dir)
 
 
 def nonword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,17 +50,17 @@ def nonword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def kafka_word_count_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total occurrences of each token in the word feed (the last count a running job emits).
 
-    Runs the streaming job over the recording to its end (``jobs.token_count_update``).
+    Runs the streaming job over the recording to its end (``recorded.token_count_update``).
     """
-    return jobs.token_count_update(spark, base_dir)
+    return recorded.token_count_update(spark, base_dir)
 
 
 def kafka_messages_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the word feed per record key (NULL keys form one group).
 
-    Runs the streaming job over the recording to its end (``jobs.messages_per_key``).
+    Runs the streaming job over the recording to its end (``recorded.messages_per_key``).
     """
-    return jobs.messages_per_key(spark, base_dir)
+    return recorded.messages_per_key(spark, base_dir)
 
 
 def kafka_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,6 +98,4 @@ def kafka_finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame
     Runs the streaming job over the recorded log: windows are appended once the
     watermark passes them, and records behind the watermark are dropped.
     """
-    from rivulet.streaming.jobs import feed_finished_minute_pv_uv
-
-    return feed_finished_minute_pv_uv(spark, base_dir)
+    return recorded.feed_finished_minute_pv_uv(spark, base_dir)

@@ -1,8 +1,9 @@
 """Jobs over the free-text line stream: tokenizing, word counts, arrival-time windows.
 
-None of these results depends on how lines are split into micro-batches, so
-the backfill is a plain batch query.  ``rivulet.streaming.jobs`` runs the same
-operators on a live stream.
+None of these results depends on how lines are split into micro-batches.  The
+tokenizing jobs are plain batch queries; the jobs whose output is a stream's
+output (running counts, arrival-time windows, publishing) run the streaming job
+over the recording to its end (``rivulet.streaming.recorded``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from rivulet.operators.parsing import sentence_words
 from rivulet.operators.tokenize import tokenize
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
-from rivulet.streaming import jobs
+from rivulet.streaming import recorded
 
 MINUTE = "1 minute"
 
@@ -39,9 +40,9 @@ def space_split_tokens_with_time(spark: SparkSession, base_dir: str) -> DataFram
 def word_count_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every space-separated piece over all lines (empty pieces are words too).
 
-    Runs the streaming job over the recording to its end (``jobs.word_count_complete``).
+    Runs the streaming job over the recording to its end (``recorded.word_count_complete``).
     """
-    return jobs.word_count_complete(spark, base_dir)
+    return recorded.word_count_complete(spark, base_dir)
 
 
 def _arrival_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,17 +52,17 @@ def _arrival_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def arrival_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct words per minute of arrival time and an estimate of their number.
 
-    Runs the streaming job over the recording to its end (``jobs.arrival_minute_vocabulary``).
+    Runs the streaming job over the recording to its end (``recorded.arrival_minute_vocabulary``).
     """
-    return jobs.arrival_minute_vocabulary(spark, base_dir)
+    return recorded.arrival_minute_vocabulary(spark, base_dir)
 
 
 def arrival_minute_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of each word per minute of arrival time, sorted by window.
 
-    Runs the streaming job over the recording to its end (``jobs.arrival_minute_word_counts``).
+    Runs the streaming job over the recording to its end (``recorded.arrival_minute_word_counts``).
     """
-    return jobs.arrival_minute_word_counts(spark, base_dir)
+    return recorded.arrival_minute_word_counts(spark, base_dir)
 
 
 def sentence_time_lines_to_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,6 +79,4 @@ def sentence_time_lines_to_words(spark: SparkSession, base_dir: str) -> DataFram
 
 def kafka_line_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads of the keyless records published for every received line."""
-    from rivulet.streaming.jobs import publish_lines
-
-    return publish_lines(spark, base_dir)
+    return recorded.publish_lines(spark, base_dir)

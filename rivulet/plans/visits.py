@@ -17,6 +17,7 @@ from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_visit_lines, valid
 from rivulet.operators.windows import window_stats
 from rivulet.plans.common import lines, single_stream_marks, with_marks
+from rivulet.streaming import recorded
 
 
 def visit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,9 +68,7 @@ def dedup_visits_within_watermark(spark: SparkSession, base_dir: str) -> DataFra
     delay; a later visit by the same uid is then new again.  Returns one row per
     kept visit: uid, word, ts.
     """
-    from rivulet.streaming.jobs import dedup_within_watermark_backfill
-
-    return dedup_within_watermark_backfill(spark, base_dir)
+    return recorded.dedup_within_watermark(spark, base_dir)
 
 
 def dedup_then_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:

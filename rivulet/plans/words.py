@@ -17,7 +17,7 @@ from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_word_lines, rejected, valid
 from rivulet.operators.windows import window_counts, window_stats, with_window_end
 from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
-from rivulet.streaming import jobs
+from rivulet.streaming import recorded
 
 MINUTE = "1 minute"
 
@@ -48,9 +48,9 @@ def zone_formatted_event_times(spark: SparkSession, base_dir: str, zone: str = D
 def event_window_pv_uv_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views and estimated distinct words per 2-minute event-time window, no watermark, sorted.
 
-    Runs the streaming job over the recording to its end (``jobs.event_window_pv_uv_sorted``).
+    Runs the streaming job over the recording to its end (``recorded.event_window_pv_uv_sorted``).
     """
-    return jobs.event_window_pv_uv_sorted(spark, base_dir)
+    return recorded.event_window_pv_uv_sorted(spark, base_dir)
 
 
 def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

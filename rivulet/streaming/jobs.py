@@ -6,13 +6,13 @@ checkpoint, so a stopped job resumes after its last committed batch.  Sources
 are parameters: a live socket, folder or Kafka subscription, or a recorded
 table opened with ``rivulet.sources.tables.stream_table``.
 
-The functions without ``start`` in their name run a job to its end over a
-recorded table (``availableNow``) and return what it wrote.
+``rivulet.streaming.recorded`` runs these jobs to the end over recorded
+tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,11 +21,10 @@ from rivulet.operators.dedup import deduplicate
 from rivulet.operators.joins import broadcast_if_small, enrich, interval_join
 from rivulet.operators.parsing import check_age_lines, check_profile_lines, check_visit_lines, check_word_lines, rejected, valid
 from rivulet.operators.tokenize import message_text, tokenize
-from rivulet.operators.windows import window_counts, window_stats, window_vocabulary
-from rivulet.session import fresh_dir, prefer_rocksdb_state, state_partitions_per_core, use_utc
-from rivulet.sources.kafka import WORD_FEED_TOPIC, payload, record_view
-from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming.sinks import BatchFolders, KeyedUpsert, Snapshots, read_latest, start
+from rivulet.operators.windows import window_stats
+from rivulet.session import prefer_rocksdb_state
+from rivulet.sources.kafka import WORD_FEED_TOPIC
+from rivulet.streaming.sinks import BatchFolders, KeyedUpsert, Snapshots, start
 
 DELAY = "1 minute"
 
@@ -33,7 +32,7 @@ DELAY = "1 minute"
 PAIR_SECONDS = 600
 
 
-# ---- builders (stream in, stream out) -------------------------------------------------
+# ---- builders (stream in, stream out) and started jobs -------------------------------
 
 
 def build_finished_minute_pv_uv(lines: DataFrame, delay: str = DELAY) -> DataFrame:
@@ -74,9 +73,6 @@ def build_age_enrichment(ages: DataFrame, people: DataFrame) -> DataFrame:
     return enrich(rows, people, ["name"], "left").select("line_id", "name", "age", "sex")
 
 
-# ---- started jobs -----------------------------------------------------------------------
-
-
 def start_finished_minute_pv_uv(
     lines: DataFrame, out: str, quarantine: str, checkpoint: str, available_now: bool = False, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -159,185 +155,18 @@ def start_word_count_complete(lines: DataFrame, table: str, checkpoint: str, ava
     )
 
 
-# ---- run to the end over recorded tables ------------------------------------------------
-
-
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def _run_recorded(spark: SparkSession, *starters) -> None:
-    """Start the given queries over a recording and wait until all of them finish."""
-    with state_partitions_per_core(spark):
-        queries = [starter() for starter in starters]
-        for q in queries:
-            _run(q)
-
-
-def ingest_word_lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the recorded word stream as a typed table partitioned by event date; returns the table."""
-    use_utc(spark)
-    root = fresh_dir(spark, "ingest_word_lines")
-    lines = stream_table(spark, base_dir, "word_lines")
-    _run_recorded(
-        spark, lambda: start_ingest_word_lines(lines, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", available_now=True)
-    )
-    table = spark.read.parquet(f"{root}/table")
-    return table.select("line_id", "event_time", "word", "arrival_ts", "event_date")
-
-
-def word_count_upsert_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token counts of the recorded word feed, merged batch by batch into a keyed table."""
-    use_utc(spark)
-    root = fresh_dir(spark, "word_count_upsert")
-    records = stream_table(spark, base_dir, "feed_messages")
-    _run_recorded(spark, lambda: start_token_count_upsert(records, f"{root}/table", f"{root}/checkpoint", available_now=True))
-    table = read_latest(spark, f"{root}/table")
-    if table is None:
-        return spark.createDataFrame([], "word string, count bigint")
-    return table.select("word", "count")
-
-
-def publish_lines(spark: SparkSession, base_dir: str, topic: str = "lines", servers: str | None = None) -> DataFrame:
-    """Publish every recorded text line as one keyless record; returns the payloads as text.
-
-    With ``servers`` the records go to that Kafka cluster's ``topic``.  Without
-    it the records land in a folder standing in for the topic, in the same
-    (key, value, topic) layout, so the payloads can be read back.
-    """
-    use_utc(spark)
-    root = fresh_dir(spark, "publish_lines")
-    lines = stream_table(spark, base_dir, "text_lines")
-    if servers:
-        from rivulet.sources.kafka import write_kafka
-
-        _run(write_kafka(lines, servers, topic, f"{root}/checkpoint"))
-        return spark.createDataFrame([], "value string")
-    records = lines.select(
-        F.lit(None).cast("binary").alias("key"), F.encode(payload("value"), "UTF-8").alias("value"), F.lit(topic).alias("topic")
-    )
-    _run_recorded(
-        spark, lambda: start(records, "append", "parquet", f"{root}/{topic}", f"{root}/checkpoint", "publish_lines", available_now=True)
-    )
-    return spark.read.parquet(f"{root}/{topic}").select(F.col("value").cast("string").alias("value"))
-
-
-def dedup_within_watermark_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visits de-duplicated by uid within the watermark, run as a stream over the recording."""
-    use_utc(spark)
-    root = fresh_dir(spark, "dedup_within_watermark")
-    lines = stream_table(spark, base_dir, "visit_lines", max_files_per_trigger=1)
-    kept = build_dedup_visits(lines, ["uid"], bounded=True)
-    _run_recorded(
-        spark, lambda: start(kept, "append", "parquet", f"{root}/out", f"{root}/checkpoint", "dedup_within_watermark", available_now=True)
-    )
-    return spark.read.schema("uid string, word string, ts timestamp").parquet(f"{root}/out")
-
-
-def people_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "people")
-
-
 def build_feed_finished_minute_pv_uv(records: DataFrame, topic: str = WORD_FEED_TOPIC, delay: str = DELAY) -> DataFrame:
     """Finished 1-minute windows of record time: records (pv) and estimated distinct keys (uv)."""
     rows = records.where(F.col("topic") == topic).select("timestamp", F.col("key").cast("string").alias("key"))
     return window_stats(rows.withWatermark("timestamp", delay), "timestamp", "key", "1 minute")
 
 
-def feed_finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the finished-minute record count over the recorded message log to its end."""
-    use_utc(spark)
-    root = fresh_dir(spark, "feed_finished_minute")
-    records = stream_table(spark, base_dir, "feed_messages")
-    stats = build_feed_finished_minute_pv_uv(records)
-    _run_recorded(
-        spark, lambda: start(stats, "append", "parquet", f"{root}/out", f"{root}/checkpoint", "feed_finished_minute", available_now=True)
-    )
-    return spark.read.schema("window_start timestamp, window_end timestamp, pv bigint, uv bigint").parquet(f"{root}/out")
-
-
-
-# ---- recorded tables run through the streaming jobs ------------------------------------
-#
-# These results do not depend on how the input is cut into micro-batches, so
-# running the live job over a recording to its end gives the final answer.
-
-
-def _stream_root(spark: SparkSession, purpose: str) -> str:
-    use_utc(spark)
-    return fresh_dir(spark, purpose)
-
-
-def word_count_complete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running count of every space-separated piece of the text stream, complete output."""
-    root = _stream_root(spark, "word_count_complete")
-    lines = stream_table(spark, base_dir, "text_lines")
-    _run_recorded(spark, lambda: start_word_count_complete(lines, f"{root}/table", f"{root}/checkpoint", available_now=True))
-    return _latest_or_empty(spark, f"{root}/table", "word string, cnt bigint")
-
-
-def _latest_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    latest = read_latest(spark, table, schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
-
-
-def token_count_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running token counts of the word feed in update mode, merged into a table keyed by token."""
-    root = _stream_root(spark, "token_count_update")
-    records = stream_table(spark, base_dir, "feed_messages")
-    prefer_rocksdb_state(spark)
-    _run_recorded(
-        spark,
-        lambda: start(
-            build_token_count(records),
-            "update",
-            checkpoint=f"{root}/checkpoint",
-            name="token_count_update",
-            available_now=True,
-            foreach_batch=KeyedUpsert(f"{root}/table", ["value"]),
-        ),
-    )
-    return _latest_or_empty(spark, f"{root}/table", "value string, count bigint")
-
-
 def build_messages_per_key(records: DataFrame, topic: str = WORD_FEED_TOPIC) -> DataFrame:
     """Running count of records per key (NULL keys form one group), update mode."""
     keyed = records.where(F.col("topic") == topic).select(F.col("key").cast("string").alias("key"))
     return running_count(keyed, ["key"])
 
 
-def messages_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of the word feed per key, emitted in update mode and merged by key."""
-    root = _stream_root(spark, "messages_per_key")
-    records = stream_table(spark, base_dir, "feed_messages")
-    prefer_rocksdb_state(spark)
-    _run_recorded(
-        spark,
-        lambda: start(
-            build_messages_per_key(records),
-            "update",
-            checkpoint=f"{root}/checkpoint",
-            name="messages_per_key",
-            available_now=True,
-            foreach_batch=KeyedUpsert(f"{root}/table", ["key"]),
-        ),
-    )
-    return _latest_or_empty(spark, f"{root}/table", "key string, count bigint")
-
-
-def record_view_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record of the log with key and value as text, appended to a table."""
-    root = _stream_root(spark, "record_view")
-    records = stream_table(spark, base_dir, "feed_messages")
-    _run_recorded(
-        spark, lambda: start(record_view(records), "append", "parquet", f"{root}/table", f"{root}/checkpoint", "record_view", available_now=True)
-    )
-    schema = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
-    return spark.read.schema(schema).parquet(f"{root}/table")
-
-
 def start_age_enrichment(
     ages: DataFrame, people: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
@@ -360,73 +189,6 @@ def start_age_enrichment(
     return start(ages, "append", checkpoint=checkpoint, name="age_enrichment", available_now=available_now, foreach_batch=write)
 
 
-def age_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the age-line enrichment over the recorded stream; returns the enriched table."""
-    root = _stream_root(spark, "age_enrichment")
-    ages = stream_table(spark, base_dir, "age_lines")
-    people = people_table(spark, base_dir)
-    _run_recorded(
-        spark, lambda: start_age_enrichment(ages, people, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", True)
-    )
-    table = spark.read.schema("line_id bigint, name string, age int, sex string").parquet(f"{root}/table")
-    return table.select("line_id", "name", "age", "sex")
-
-
-def _arrival_words(lines: DataFrame) -> DataFrame:
-    return tokenize(lines, "value", "space", keep=("arrival_ts",), token="word", pos=None)
-
-
-def _complete_snapshots(spark: SparkSession, result: DataFrame, purpose: str, schema: str) -> DataFrame:
-    root = _stream_root(spark, purpose)
-    prefer_rocksdb_state(spark)
-    _run_recorded(
-        spark,
-        lambda: start(
-            result, "complete", checkpoint=f"{root}/checkpoint", name=purpose, available_now=True,
-            foreach_batch=Snapshots(f"{root}/table"),
-        ),
-    )
-    return _latest_or_empty(spark, f"{root}/table", schema)
-
-
-def arrival_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct words per minute of arrival, with an estimate of their number (complete mode)."""
-    lines = stream_table(spark, base_dir, "text_lines")
-    vocab = window_vocabulary(_arrival_words(lines), "arrival_ts", "word", "1 minute")
-    schema = "window_start timestamp, window_end timestamp, words_list array<string>, word_count bigint"
-    return _complete_snapshots(spark, vocab, "arrival_minute_vocabulary", schema)
-
-
-def arrival_minute_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count of each word per minute of arrival, emitted sorted by window (complete mode)."""
-    lines = stream_table(spark, base_dir, "text_lines")
-    counts = window_counts(_arrival_words(lines), "arrival_ts", ["word"], "1 minute").orderBy("window_start")
-    schema = "window_start timestamp, window_end timestamp, word string, count bigint"
-    return _complete_snapshots(spark, counts, "arrival_minute_word_counts", schema).orderBy("window_start")
-
-
-def event_window_pv_uv_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Views and estimated distinct words per 2-minute event-time window, sorted; bad lines set aside."""
-    root = _stream_root(spark, "event_window_pv_uv")
-    lines = stream_table(spark, base_dir, "word_lines")
-    rows = valid(check_word_lines(lines)).select("event_time", "word")
-    stats = window_stats(rows, "event_time", "word", "2 minutes").orderBy("window_start")
-    prefer_rocksdb_state(spark)
-    _run_recorded(
-        spark,
-        lambda: start(
-            stats, "complete", checkpoint=f"{root}/checkpoint", name="event_window_pv_uv", available_now=True,
-            foreach_batch=Snapshots(f"{root}/table"),
-        ),
-        lambda: start(
-            rejected(check_word_lines(lines), "line_id"), "append", "parquet", f"{root}/quarantine",
-            f"{root}/checkpoint_quarantine", "event_window_quarantine", available_now=True,
-        ),
-    )
-    schema = "window_start timestamp, window_end timestamp, pv bigint, uv bigint"
-    return _latest_or_empty(spark, f"{root}/table", schema).orderBy("window_start")
-
-
 def start_dedup_visits(
     lines: DataFrame,
     out: str,
