@@ -44,3 +44,23 @@ def test_watermarks_join_by_broadcast(spark, small_dir):
 def test_static_people_join_checks_size_before_broadcast(spark, small_dir):
     plan = plan_of(JOBS["enriched_ages_by_sex_per_window"](spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.joins import broadcast_if_small
+    from rivulet.session import checked_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        side = spark.range(10).withColumnRenamed("id", "k")
+        small_enough = plan_of(big.join(checked_broadcast(side, max_rows=10), "k"))
+        too_big = plan_of(big.join(checked_broadcast(side, max_rows=9), "k"))
+        static_too_big = plan_of(big.join(broadcast_if_small(side, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small_enough
+    assert "BroadcastHashJoin" not in too_big and "SortMergeJoin" in too_big
+    assert "BroadcastHashJoin" not in static_too_big
