@@ -15,8 +15,9 @@ from rivulet.functions.times import DEFAULT_DISPLAY_ZONE, format_in_zone
 from rivulet.operators.batches import BATCH, batch_maxima, final_watermark, is_late_row, is_late_window
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_word_lines, rejected, valid
-from rivulet.operators.windows import window_counts, window_stats, with_window_end
+from rivulet.operators.windows import SKETCH_LG_K, window_counts, with_window_end
 from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
+from rivulet.session import stored
 from rivulet.streaming import recorded
 
 MINUTE = "1 minute"
@@ -58,12 +59,31 @@ def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_counts(word_rows(spark, base_dir), "event_time", ["word"], "10 minutes", "5 minutes")
 
 
-def _kept_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Rows the 1-minute watermark keeps for per-minute windows, and the batch watermarks."""
+def _minute_partials(spark: SparkSession, base_dir: str, keys: list[str], sketch: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows pre-aggregated per arrival batch, 1-minute window and ``keys``, and the batch watermarks.
+
+    Whether a row is late for a per-minute window depends only on its batch and
+    its window, so one scan can aggregate rows to (batch, window, keys) with
+    their count, largest event time and, if asked, a distinct-word sketch.  The
+    watermarks come from this small table (one row per batch and window), and
+    the late filter and the final merge run on it too: the raw lines are read
+    and parsed once, and the hot word costs one partial row per task.
+    """
     rows = word_rows(spark, base_dir)
-    marks = single_stream_marks(rows, "event_time")
-    staged = with_window_end(with_marks(rows, marks), "event_time", MINUTE)
-    return staged.where(~is_late_window(F.col("window_end"))), marks
+    aggs = {"rows": F.count(F.lit(1)), "max_time": F.max("event_time")}
+    if sketch:
+        aggs["sketch"] = F.hll_sketch_agg("word", SKETCH_LG_K)
+    grouped = rows.groupBy(BATCH, F.window("event_time", MINUTE).alias("window"), *keys).agg(
+        *[agg.alias(name) for name, agg in aggs.items()]
+    )
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    partials = stored(grouped.select(BATCH, *bounds, *keys, *aggs))
+    marks = stored_marks(batch_maxima(partials, "max_time", "__max"), ["__max"], DELAY)
+    return with_marks(partials, marks), marks
+
+
+def _kept(partials: DataFrame) -> DataFrame:
+    return partials.where(~is_late_window(F.col("window_end")))
 
 
 def finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,15 +93,17 @@ def finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     one minute) passes its end; rows arriving after their window closed are
     dropped.  Windows the final watermark has not passed are still open.
     """
-    kept, marks = _kept_rows(spark, base_dir)
-    stats = window_stats(kept, "event_time", "word", MINUTE)
-    return stats.where(F.col("window_end") <= final_watermark(marks))
+    partials, marks = _minute_partials(spark, base_dir, [], sketch=True)
+    merged = _kept(partials).groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv")
+    )
+    return merged.where(F.col("window_end") <= final_watermark(marks))
 
 
 def finished_minute_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of each word per finished 1-minute window, late rows dropped."""
-    kept, marks = _kept_rows(spark, base_dir)
-    counts = window_counts(kept, "event_time", ["word"], MINUTE)
+    partials, marks = _minute_partials(spark, base_dir, ["word"], sketch=False)
+    counts = _kept(partials).groupBy("window_start", "window_end", "word").agg(F.sum("rows").alias("count"))
     return counts.where(F.col("window_end") <= final_watermark(marks))
 
 
@@ -91,8 +113,10 @@ def running_minute_pv_uv_update(spark: SparkSession, base_dir: str) -> DataFrame
     In update mode a window is re-emitted whenever a batch changes it; the
     latest emission of each window equals its aggregate over the kept rows.
     """
-    kept, _ = _kept_rows(spark, base_dir)
-    return window_stats(kept, "event_time", "word", MINUTE)
+    partials, _ = _minute_partials(spark, base_dir, [], sketch=True)
+    return _kept(partials).groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv")
+    )
 
 
 def late_word_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,11 +129,10 @@ def late_word_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_row_drop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per micro-batch: valid rows received and rows dropped by the watermark."""
-    rows = word_rows(spark, base_dir)
-    staged = with_window_end(with_marks(rows, single_stream_marks(rows, "event_time")), "event_time", MINUTE)
-    dropped = F.when(is_late_window(F.col("window_end")), 1).otherwise(0)
-    return staged.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(dropped).cast("bigint").alias("dropped")
+    partials, _ = _minute_partials(spark, base_dir, [], sketch=False)
+    dropped = F.when(is_late_window(F.col("window_end")), F.col("rows")).otherwise(0)
+    return partials.groupBy(BATCH).agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum(dropped).cast("bigint").alias("dropped")
     )
 
 

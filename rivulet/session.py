@@ -60,6 +60,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a checkpoint under the checkpoint root.
+
+    The checkpoint cuts the lineage, so a lost executor costs a re-read of the
+    stored rows, not a re-run of the plan.  Without the persist, writing the
+    checkpoint would compute the plan a second time.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a side table and mark it for broadcast only if it is small.
 
@@ -68,16 +83,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     recomputing them.  Above ``max_rows`` the table is returned unmarked and the
     planner falls back to a shuffle join.
     """
-    checkpoint_root(df.sparkSession)
-    # Without the persist, writing the checkpoint would compute the table a second time.
-    df.persist()
-    try:
-        stored = df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-    if stored.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    kept = stored(df)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
