@@ -27,8 +27,8 @@ def test_no_python_and_no_all_pairs(spark, small_dir, name):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = plan_of(JOBS["finished_minute_pv_uv"](spark, small_dir))
-    assert "ReadSchema: struct<arrival_ts:timestamp,value:string>" in plan
+    plan = plan_of(JOBS["parse_word_lines"](spark, small_dir))
+    assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
 
 
 def test_interval_join_keys_include_time_bucket(spark, small_dir):
