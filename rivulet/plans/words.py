@@ -59,6 +59,22 @@ def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_counts(word_rows(spark, base_dir), "event_time", ["word"], "10 minutes", "5 minutes")
 
 
+def minute_partials(rows: DataFrame, keys: list[str], sketch: bool) -> DataFrame:
+    """Word rows aggregated per arrival batch, 1-minute window and ``keys``, stored.
+
+    Columns: batch_minute, window_start, window_end, the keys, ``rows``,
+    ``max_time`` and, with ``sketch``, a distinct-word HLL sketch.
+    """
+    aggs = {"rows": F.count(F.lit(1)), "max_time": F.max("event_time")}
+    if sketch:
+        aggs["sketch"] = F.hll_sketch_agg("word", SKETCH_LG_K)
+    grouped = rows.groupBy(BATCH, F.window("event_time", MINUTE).alias("window"), *keys).agg(
+        *[agg.alias(name) for name, agg in aggs.items()]
+    )
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return stored(grouped.select(BATCH, *bounds, *keys, *aggs))
+
+
 def _minute_partials(spark: SparkSession, base_dir: str, keys: list[str], sketch: bool) -> tuple[DataFrame, DataFrame]:
     """Rows pre-aggregated per arrival batch, 1-minute window and ``keys``, and the batch watermarks.
 
@@ -69,15 +85,7 @@ def _minute_partials(spark: SparkSession, base_dir: str, keys: list[str], sketch
     the late filter and the final merge run on it too: the raw lines are read
     and parsed once, and the hot word costs one partial row per task.
     """
-    rows = word_rows(spark, base_dir)
-    aggs = {"rows": F.count(F.lit(1)), "max_time": F.max("event_time")}
-    if sketch:
-        aggs["sketch"] = F.hll_sketch_agg("word", SKETCH_LG_K)
-    grouped = rows.groupBy(BATCH, F.window("event_time", MINUTE).alias("window"), *keys).agg(
-        *[agg.alias(name) for name, agg in aggs.items()]
-    )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    partials = stored(grouped.select(BATCH, *bounds, *keys, *aggs))
+    partials = minute_partials(word_rows(spark, base_dir), keys, sketch)
     marks = stored_marks(batch_maxima(partials, "max_time", "__max"), ["__max"], DELAY)
     return with_marks(partials, marks), marks
 
