@@ -28,10 +28,10 @@ from rivulet.llm.storage import saved
 SEQUENCE = 2048
 
 # Lengths are rounded up to this many tokens for the patterns.
-GRAIN = 8
+GRAIN = 16
 
 # The linear program ends within this share of its optimum, or after so many patterns.
-GAP = 1e-3
+GAP = 5e-3
 MOST_PATTERNS = 5000
 
 # Words whose ids a Python worker remembers.
