@@ -49,10 +49,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; a text's end also ends its last word."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; a text's end also ends its last word.
+
+    ``gaps`` tells for each byte value whether it separates words.
+    """
     gap = np.ones(len(raw) + 1, dtype=bool)
-    gap[:-1] = _SPACE[raw]
+    gap[:-1] = gaps[raw]
     first = np.zeros(len(raw) + 1, dtype=bool)
     first[offsets] = True
     starts = np.flatnonzero(~gap[:-1] & (np.concatenate([[True], gap[:-2]]) | first[:-1])) if len(raw) else np.zeros(0, np.int64)

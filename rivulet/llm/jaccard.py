@@ -163,13 +163,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     members = saved(heads.where("n > 0").join(same, ["n", "digest"]).select("doc", "n", "lead", "head"), "members")
 
     entries = members.where("doc = lead").select("doc", "n", F.posexplode("head").alias("at", "shingle"))
-    lead = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "doc", "shingle").alias("h"), "doc", "n", "at"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.array(*[lead(k) for k in range(LEADS)]).alias("leads"))
-    index = saved(entries.join(lists.where("length > 1").select("shingle", "leads"), "shingle"), "index")
+    shared = saved(entries.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1").select("shingle"), "shared")
+    index = saved(entries.join(small_keys(shared), "shingle"), "index")
 
     may = lambda x, y: _may_link(percent, F.col(f"{x}n"), F.col(f"{x}at"), F.col(f"{y}n"), F.col(f"{y}at"))
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    led = index.select("doc", "n", "at", F.explode("leads").alias("lead")).where(F.col("doc") != F.col("lead.doc"))
+    lead = lambda k: F.min_by(F.struct("doc", "n", "at"), F.xxhash64(F.lit(k), "doc", "shingle"))
+    leads = index.groupBy("shingle").agg(F.array_distinct(F.array(*[lead(k) for k in range(LEADS)])).alias("leads"))
+    led = index.join(leads, "shingle").select("doc", "n", "at", F.explode("leads").alias("lead")).where(F.col("doc") != F.col("lead.doc"))
     compared = led.where(may("", "lead.")).select(*ordered("doc", "lead.doc")).distinct()
     compared = saved(compared, "compared")
     linked = _linked(compared, docs, doc_id, text, words, percent)

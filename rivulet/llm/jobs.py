@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.exact_dedup import exact_duplicates
 from rivulet.llm.jaccard import near_duplicate_classes
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.sharding import shard_documents
+from rivulet.llm.toxicity import toxicity_model, toxicity_scores
 from rivulet.llm.warc import archived_records, read_warc, write_warc
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
@@ -61,3 +62,16 @@ def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from learning: one in five, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, base_dir, "labels").where(~held_out()))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

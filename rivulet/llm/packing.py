@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -38,55 +40,47 @@ MOST_PATTERNS = 5000
 REMEMBERED = 1 << 20
 
 
-class WordIds:
-    """Token ids of texts by a tokenizer that treats words between white space independently.
+def _byte_characters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
 
-    The ids of each distinct word are looked up once and remembered, since
-    most words of a corpus repeat.
+
+class WordIds(dict):
+    """Token ids, as little-endian 32-bit numbers, of each word between white space.
+
+    Most words of a corpus repeat, so the ids of the first ``REMEMBERED``
+    distinct ones are kept.  A new word of letters goes straight to the
+    byte-pair model; one that ends in a full stop or comma is looked up in two
+    parts; any other passes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark, self.mark_id = next((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        self._forget()
-
-    def _forget(self) -> None:
-        self.at: dict[bytes, int] = {}
-        self.starts, self.ids, self.size = np.zeros(1, np.int64), np.zeros(0, np.uint32), 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [k for k, t in enumerate(texts) if "<|" not in t]
-        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
-        for k in range(0, len(plain), 2000):
-            part = plain[k : k + 2000]
-            ids = np.array(self.tokenizer.encode(self.mark.join(texts[i] for i in part), add_special_tokens=False).ids, np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-            for i, a, b in zip(part, np.append(0, ends[:-1] + 1), ends, strict=True):
-                found[i] = ids[a:b]
-        for i in set(range(len(words))) - set(plain):
-            found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
-        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
-        self.ids = np.concatenate([self.ids, *found])
-
-    def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each UTF-8 text."""
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = list(set().union(*split) - self.at.keys())
-        if len(self.at) + len(new) > REMEMBERED:
-            self._forget()
-            new = list(set().union(*split))
-        if new:
-            self._learn(new)
-        for words in split:
-            at = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
-            first, size = self.starts[at], self.starts[at + 1] - self.starts[at]
-            total = np.cumsum(size)
-            yield self.ids[np.repeat(first - total + size, size) + np.arange(total[-1] if len(total) else 0)]
+        self.characters = _byte_characters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        lower = "".join(map(str.lower, text))
+        if lower.isalpha() and is_normalized("NFC", text):
+            pieces = self.tokenizer.model.tokenize("".join(map(self.characters.__getitem__, lower.encode())))
+            ids = array("I", [p.id for p in pieces]).tobytes()
+        elif word[-1:] in (b".", b",") and text[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text."""
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 _TOKENIZERS: dict[str, WordIds] = {}
@@ -107,13 +101,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, sequen
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _tokenizer(tokenizer)
+        ids_of, end = _tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 rows, pieces = [], []
-                for at, ids in enumerate(ids_of([v or b"" for v in part.column(1).to_pylist()])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for at, text in enumerate(part.column(1)):
+                    ids = np.frombuffer(ids_of.of(text.as_py() or b"") + end, "<u4")
                     for start in range(0, len(ids), sequence):
                         piece = ids[start : start + sequence]
                         rows.append((at, start, len(piece), zlib.crc32(piece), len(ids)))
