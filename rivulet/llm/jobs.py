@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.exact_dedup import exact_duplicates
 from rivulet.llm.jaccard import near_duplicate_classes
+from rivulet.llm.licences import licence_notices
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.sharding import shard_documents
 from rivulet.llm.toxicity import toxicity_model, toxicity_scores
+from rivulet.llm.vectors import near_duplicate_vectors
 from rivulet.llm.warc import archived_records, read_warc, write_warc
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
@@ -75,3 +77,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity_model(docs, read_table(spark, base_dir, "labels").where(~held_out()))
     scores = toxicity_scores(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate classes of embeddings with equal labels and a cosine of at least 0.98."""
+    return near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licence_notices(read_table(spark, base_dir, "documents"))
