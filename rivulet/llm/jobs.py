@@ -15,6 +15,8 @@ from rivulet.llm.exact_dedup import exact_duplicates
 from rivulet.llm.jaccard import near_duplicate_classes
 from rivulet.llm.licences import licence_notices
 from rivulet.llm.packing import pack_documents
+from rivulet.llm.personal_data import KINDS, personal_data
+from rivulet.llm.pieces import encode_pieces
 from rivulet.llm.sharding import shard_documents
 from rivulet.llm.toxicity import toxicity_model, toxicity_scores
 from rivulet.llm.vectors import near_duplicate_vectors
@@ -87,3 +89,17 @@ def vector_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licence_notices(read_table(spark, base_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data of every document: strict finds by kind and a digest of them, and all spans."""
+    found = personal_data(read_table(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(number, KINDS[:4])
+    return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return encode_pieces(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

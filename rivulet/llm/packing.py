@@ -232,5 +232,9 @@ def pack_documents(
     ``ids`` if asked for.  A null or blank text is its end id alone.  Rows that
     repeat an id are packed each.  Other columns are ignored.
     """
-    pieces = saved(token_pieces(docs, tokenizer, doc_id, text, sequence, end_id, with_ids), "pieces")
-    return pack(pieces, sequence).withColumnRenamed("doc", doc_id)
+    pieces = token_pieces(docs, tokenizer, doc_id, text, sequence, end_id, with_ids)
+    pieces = saved(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("ids"), sequence)
+    if with_ids:
+        placed = placed.join(pieces.select("piece", "ids"), "piece")
+    return placed.drop("piece").withColumnRenamed("doc", doc_id)

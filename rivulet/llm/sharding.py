@@ -59,10 +59,8 @@ def _steps(docs: DataFrame, dimensions: list[str]) -> list[Column]:
     numbers = [_as_number(docs, d) for d in dimensions]
     shares = [k / (1 << BITS) for k in range(1, 1 << BITS)]
     cuts = docs.agg(*[F.percentile_approx(n, shares, 2000).alias(f"q{k}") for k, n in enumerate(numbers)]).first()
-    return [
-        F.when(n.isNull(), 0).otherwise(F.size(F.filter(F.lit(own), lambda cut, n=n: cut <= n))) if own else F.lit(0)
-        for n, own in zip(numbers, cuts, strict=True)
-    ]
+    passed = lambda number, own: F.size(F.filter(F.lit(own), lambda cut: cut <= number))
+    return [F.when(n.isNull(), 0).otherwise(passed(n, own)) if own else F.lit(0) for n, own in zip(numbers, cuts, strict=True)]
 
 
 def shard_documents(docs: DataFrame, shards: int, dimensions: list[str], tie: list[str]) -> DataFrame:
