@@ -33,7 +33,10 @@ from rivulet.llm.storage import saved, small_keys
 FREQUENT = 1 << 21
 
 # Sets of each index list that all others of the list are compared with first.
-LEADS = 8
+LEADS = 4
+
+# Shingles in common beyond the least, below which a comparison of cut hashes is repeated with whole ones.
+NARROW = 3
 
 # Texts hashed at a time within an Arrow batch.
 TEXTS = 256
@@ -77,7 +80,7 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> tuple[np.ndarra
     counts = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = saved(counts, "shingle_counts")
     total = counts.where("shingle is null").agg(F.sum("n")).first()[0] or 0
-    top = counts.where(F.col("shingle").isNotNull() & (F.col("n") * FREQUENT >= total)).toPandas()
+    top = counts.where(F.col("shingle").isNotNull() & (F.col("n") * FREQUENT >= total)).toArrow().to_pandas()
     values = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
     return values[order], np.log2(np.maximum(top["n"].to_numpy(np.float64), 1)).astype(np.int8)[order]
@@ -120,33 +123,49 @@ def _may_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Co
     return most * (100 + percent) >= percent * (n + other_n)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets overlap enough."""
+def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int, kind: type) -> DataFrame:
+    """The pairs whose sets overlap enough, with ``spare``, the shingles they have in common beyond the least.
+
+    ``kind`` is the number type that shingle hashes are cut to for the
+    comparison; a shorter one moves fewer bytes.
+    """
     pairs = saved(pairs, "pairs")
     ids = saved(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "pair_docs")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 64):
             shingles, at = shingles_of(part.column(1), words)
-            sets = [distinct(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            sets = [distinct(shingles[a:b]).astype(kind) for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column(0), _binaries(sets)], ["doc", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            keep = []
+            spare = []
             for x, y in zip(part.column(2), part.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                spare.append(common - -(-percent * len(both) // (100 + percent)))
+            columns = [*part.select([0, 1]).columns, pa.array(spare, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "spare"]).filter(pa.array([s >= 0 for s in spare], pa.bool_()))
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    id_type = docs.schema[doc_id].dataType.simpleString()
     chosen = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(small_keys(ids), "doc", "left_semi")
-    sets = saved(chosen.mapInArrow(full, f"doc {kind}, shingles binary"), "sets")
+    sets = saved(chosen.mapInArrow(full, f"doc {id_type}, shingles binary"), "sets")
     side = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"{c}_set"))
     found = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_set", "b_set")
-    return saved(found.mapInArrow(compare, f"a {kind}, b {kind}"), "linked")
+    return saved(found.mapInArrow(compare, f"a {id_type}, b {id_type}, spare long"), "compared")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets overlap enough.
+
+    Half of each hash decides first.  It can only make sets look more alike,
+    by a shingle or two, so pairs that pass that narrowly are compared again.
+    """
+    likely = _compared(pairs, docs, doc_id, text, words, percent, np.uint32)
+    narrow = _compared(likely.where(F.col("spare") < NARROW).select("a", "b"), docs, doc_id, text, words, percent, np.uint64)
+    return likely.where(F.col("spare") >= NARROW).select("a", "b").union(narrow.select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -65,7 +65,7 @@ def letter_model(docs: DataFrame, text: str) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    counts = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.full(27**3, 0.1)
     table[counts["cell"].to_numpy(np.int64)] += counts["n"].to_numpy(np.float64)
     table = table.reshape(27, 27, 27)
@@ -176,7 +176,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     sums = known.mapInArrow(count, "cell long, clean long, toxic long").groupBy("cell").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = np.zeros((2, CELLS + 1), np.int64)
-    table = sums.toPandas()
+    table = sums.toArrow().to_pandas()
     counts[:, table["cell"].to_numpy(np.int64)] = table[["clean", "toxic"]].to_numpy(np.int64).T
     totals = int(counts[1, CELLS]), int(counts[0, CELLS])
     shared = docs.sparkSession.sparkContext.broadcast(counts)
@@ -190,7 +190,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
                 found[own, _step_of(_weights(toxic[cells] - own, clean[cells] - (1 - own), totals))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(STEPS)), *map(pa.array, found)], ["step", "clean", "toxic"])
 
-    steps = known.mapInArrow(grade, "step long, clean long, toxic long").groupBy("step").agg(F.sum("clean"), F.sum("toxic")).toPandas()
+    steps = known.mapInArrow(grade, "step long, clean long, toxic long").groupBy("step").agg(F.sum("clean"), F.sum("toxic")).toArrow().to_pandas()
     graded = np.zeros((2, STEPS))
     graded[:, steps["step"].to_numpy(np.int64)] = steps.iloc[:, 1:].to_numpy(np.float64).T
     return {"letters": letters, "weights": _weights(counts[1, :CELLS], counts[0, :CELLS], totals).astype(np.float32), "scores": _rising(graded)}

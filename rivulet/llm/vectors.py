@@ -90,7 +90,7 @@ def near_duplicate_vectors(
     if sizes is None:
         return rows.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     usable = usable.where(F.size("v") == sizes["d"])
-    drawn = usable.orderBy(F.xxhash64("id")).limit(sample).select("v").toPandas()["v"]
+    drawn = usable.orderBy(F.xxhash64("id")).limit(sample).select("v").toArrow().to_pandas()["v"]
     x = np.array(drawn.tolist())
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     centres = _centres(x, int(np.clip(sizes["n"] // LIST_SIZE, 1, min(MOST_LISTS, len(x)))))
