@@ -25,6 +25,9 @@ from rivulet.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
+# Numbers that describe a span.
+FEATURES = 13
+
 # Proposed spans that train the trees at most, and precision that held-out spans must reach.
 SAMPLE = 20_000
 PRECISION = 0.95
@@ -153,7 +156,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     found = saved(docs.select(doc_id, text).mapInArrow(propose, f"doc {kind}, strict array<{span}>, judged array<{judged}>"), "proposals")
     known = found.select("doc", F.explode("judged").alias("s")).where("s.example >= 0").select("doc", "s.start", "s.example", "s.about")
     known = known.orderBy(F.xxhash64("doc", "start")).limit(sample).toArrow().to_pandas()
-    x, y = np.array(known["about"].tolist(), np.float64).reshape(len(known), -1), known["example"].to_numpy(np.float64)
+    x, y = np.array(known["about"].tolist(), np.float64).reshape(-1, FEATURES), known["example"].to_numpy(np.float64)
     train = np.arange(len(x)) % 4 > 0
     trees = boosting.fit(x[train], y[train])
     scores = boosting.predict(trees, x[~train])

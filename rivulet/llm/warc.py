@@ -103,7 +103,12 @@ def _blocks(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     held = bytearray()
     for piece in pieces:
         held += piece + BREAK
-        while (end := held.find(BREAK)) >= 0:
+        while True:
+            # An archive may end in a piece that no break followed, which leaves line ends before the next record.
+            while held[:1] in (b"\r", b"\n"):
+                del held[:1]
+            if (end := held.find(BREAK)) < 0:
+                break
             headers = _headers(bytes(held[:end]))
             start = end + len(BREAK)
             stop = start + int(headers["content-length"])
