@@ -34,23 +34,26 @@ def sql_split(text: Column | str, sep: str = " ") -> Column:
 
 
 def split_dropping_trailing(text: Column | str, sep: str) -> Column:
-    """Split at matches of the regex ``sep`` and drop empty pieces at the end.
-
-    ``\\z`` anchors the strip at the very end of the text; ``$`` would also
-    match before a final line break.
-    """
+    """Split at every ``sep``, one plain character, and drop empty pieces at the end."""
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{sep})+\\z", "")
+    stripped = F.rtrim(t, F.lit(sep))
     return (
         F.when(t.isNull(), F.lit(None))
         .when((stripped == "") & (t != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep))
+        .otherwise(F.split(stripped, f"[{sep}]"))
     )
 
 
 def nonword_split(text: Column | str) -> Column:
-    """Split at runs of non-word characters (ASCII word characters only)."""
-    return split_dropping_trailing(text, NONWORD_RUN)
+    """Split at runs of non-word characters (ASCII word characters only).
+
+    A run is one separator, so at most the last piece is empty, and the first
+    one too if the text is a single run.
+    """
+    t = _col(text)
+    pieces = F.split(t, NONWORD_RUN)
+    kept = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return F.when(t == "", pieces).when(kept == F.array(F.lit("")), F.array().cast("array<string>")).otherwise(kept)
 
 
 def csv_fields(text: Column | str) -> Column:
@@ -60,4 +63,4 @@ def csv_fields(text: Column | str) -> Column:
 
 def trim_control(text: Column | str) -> Column:
     """Strip characters up to U+0020 (space, tab, CR, LF and other controls) at both ends."""
-    return F.regexp_replace(_col(text), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(_col(text), F.lit("".join(map(chr, range(0x21)))))

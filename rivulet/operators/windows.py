@@ -22,9 +22,18 @@ from pyspark.sql import functions as F
 SKETCH_LG_K = 12
 
 
+def distinct_sketch(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Mergeable sketch of the non-NULL values of ``col``.
+
+    Sketches skip the empty text, which counts as a value here, so every value
+    goes in behind a mark.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k)
+
+
 def estimate_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
     """Estimated number of distinct non-NULL values of ``col`` (HyperLogLog sketch)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k))
 
 
 def window_col(time_col: str, size: str, slide: str | None = None) -> Column:

@@ -23,7 +23,7 @@ MINUTE = "1 minute"
 
 def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "text_lines", spread=True)
+    return read_table(spark, base_dir, "text_lines")
 
 
 def sql_split_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,6 +77,6 @@ def sentence_time_lines_to_words(spark: SparkSession, base_dir: str) -> DataFram
     return sentence_words(built, keep=("line_id",))
 
 
-def kafka_line_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payloads of the keyless records published for every received line."""
-    return recorded.publish_lines(spark, base_dir)
+def kafka_line_publish(spark: SparkSession, base_dir: str, topic: str = "lines", servers: str | None = None) -> DataFrame:
+    """Payloads of the keyless records published to ``topic`` for every received line."""
+    return recorded.publish_lines(spark, base_dir, topic, servers)

@@ -15,7 +15,7 @@ from rivulet.functions.times import DEFAULT_DISPLAY_ZONE, format_in_zone
 from rivulet.operators.batches import BATCH, batch_maxima, final_watermark, is_late_row, is_late_window
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_word_lines, rejected, valid
-from rivulet.operators.windows import SKETCH_LG_K, window_counts, with_window_end
+from rivulet.operators.windows import distinct_sketch, window_counts, with_window_end
 from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
 from rivulet.session import stored
 from rivulet.streaming import recorded
@@ -67,7 +67,7 @@ def minute_partials(rows: DataFrame, keys: list[str], sketch: bool) -> DataFrame
     """
     aggs = {"rows": F.count(F.lit(1)), "max_time": F.max("event_time")}
     if sketch:
-        aggs["sketch"] = F.hll_sketch_agg("word", SKETCH_LG_K)
+        aggs["sketch"] = distinct_sketch("word")
     grouped = rows.groupBy(BATCH, F.window("event_time", MINUTE).alias("window"), *keys).agg(
         *[agg.alias(name) for name, agg in aggs.items()]
     )

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +83,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     planner falls back to a shuffle join.
     """
     kept = stored(df)
-    if kept.limit(max_rows + 1).count() <= max_rows:
+    if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
 
@@ -102,22 +101,3 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
-@contextmanager
-def state_partitions_per_core(spark: SparkSession):
-    """Run a streaming query with one shuffle (and state) partition per core.
-
-    A stateful query fixes its number of state partitions at first start, and
-    every partition opens its own state store each micro-batch.  For a run over
-    a recording that starts and finishes inside this block, one partition per
-    core of the cluster keeps every core busy without idle stores; the session
-    setting is restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

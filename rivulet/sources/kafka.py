@@ -74,14 +74,19 @@ def write_kafka(
     topic: str,
     checkpoint: str,
     value: str = "value",
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Publish ``value`` of every row as a keyless record to ``topic``."""
+    """Publish ``value`` of every row as a keyless record to ``topic``.
+
+    With ``available_now`` the query ends once all rows present at its start
+    are published.
+    """
     servers = servers if isinstance(servers, str) else ",".join(servers)
-    return (
+    writer = (
         df.select(payload(value))
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -2,14 +2,11 @@
 
 A table ``name`` lives at ``<base_dir>/<name>.parquet``, either one Parquet file
 or a folder of them.  ``read_table`` returns a batch DataFrame;
-``stream_table`` the same rows as a file stream, which needs a folder, so a
-single file is streamed from its parent folder through ``pathGlobFilter``.
+``stream_table`` the same rows as a file stream.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -69,23 +66,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch DataFrame of a recorded table, read with its declared schema.
-
-    With ``spread=True`` a table that scans as fewer tasks than the cluster has
-    cores (say one file with one row group) is dealt round-robin over all
-    cores, so the per-row parsing that follows runs in parallel.  A large table
-    already scans as many tasks and is left as it is.
-    """
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Batch DataFrame of a recorded table, read with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(base_dir, name))
 
 
 def stream_table(
@@ -94,15 +80,18 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming DataFrame over a recorded table, with its declared schema."""
+    """Streaming DataFrame over a recorded table, with its declared schema.
+
+    The path is given as a pattern that only the table matches: a file stream
+    accepts a pattern for a file and a folder alike, on any file system.  A
+    table that is not there is an error, as for ``read_table``.
+    """
+    read_table(spark, base_dir, name)
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
-        return reader.load(path)
-    parent, file_name = os.path.split(path)
-    return reader.option("pathGlobFilter", file_name).load(parent)
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def static_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:

@@ -5,8 +5,7 @@ tables, starts the live job of ``rivulet.streaming.jobs`` over the recording
 with ``availableNow`` (its own checkpoint and durable sink under the
 checkpoint root), waits for it to finish and returns what it wrote.  These
 results do not depend on how the input is cut into micro-batches, so the run
-gives the final answer.  While such a run starts, the session uses one shuffle
-(and state) partition per core.
+gives the final answer.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators.parsing import check_word_lines, rejected, valid
 from rivulet.operators.tokenize import tokenize
 from rivulet.operators.windows import window_counts, window_stats, window_vocabulary
-from rivulet.session import fresh_dir, prefer_rocksdb_state, state_partitions_per_core, use_utc
+from rivulet.session import fresh_dir, prefer_rocksdb_state, use_utc
 from rivulet.sources.kafka import payload, record_view
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.jobs import (
@@ -42,10 +41,9 @@ def _run(query: StreamingQuery) -> None:
 
 def _run_recorded(spark: SparkSession, *starters) -> None:
     """Start the given queries over a recording and wait until all of them finish."""
-    with state_partitions_per_core(spark):
-        queries = [starter() for starter in starters]
-        for q in queries:
-            _run(q)
+    queries = [starter() for starter in starters]
+    for q in queries:
+        _run(q)
 
 
 def ingest_word_lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +83,8 @@ def publish_lines(spark: SparkSession, base_dir: str, topic: str = "lines", serv
     if servers:
         from rivulet.sources.kafka import write_kafka
 
-        _run(write_kafka(lines, servers, topic, f"{root}/checkpoint"))
-        return spark.createDataFrame([], "value string")
+        _run(write_kafka(lines, servers, topic, f"{root}/checkpoint", available_now=True))
+        return read_table(spark, base_dir, "text_lines").select(payload("value"))
     records = lines.select(
         F.lit(None).cast("binary").alias("key"), F.encode(payload("value"), "UTF-8").alias("value"), F.lit(topic).alias("topic")
     )

@@ -6,16 +6,18 @@ All lines and records below are made up for the test.
 import os
 import tempfile
 import time
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 import pytest
 
 from rivulet.operators.aggregates import word_count
 from rivulet.operators.tokenize import tokenize
+from rivulet.operators.windows import estimate_distinct
 from rivulet.sources.kafka import kafka_options, payload, record_view
 from rivulet.sources.lines import read_lines
 from rivulet.sources.sql import sql, word_count_sql
-from rivulet.sources.tables import KAFKA_SCHEMA
+from rivulet.sources.tables import KAFKA_SCHEMA, LINE_SCHEMA, stream_table
 from rivulet.streaming import jobs
 from rivulet.streaming.monitor import WatermarkRecorder, watermark_history
 from rivulet.streaming.sinks import start
@@ -87,8 +89,8 @@ def test_watermark_monitor_records_start_batches_and_end(spark):
         src = SteppedSource(spark, VALUE)
         q = start(jobs.build_finished_minute_pv_uv(src.stream()), "append", "memory", name="monitored", checkpoint=scratch())
         src.queries.append(q)
-        src.step([("2024-11-13 10:00:59,hello",)])
-        src.step([("2024-11-13 10:02:30,world",)])
+        src.step([("2024-12-02 20:15:10,ember",)])
+        src.step([("2024-12-02 20:17:05,slate",)])
         history = watermark_history(spark, q).collect()
         q.stop()
         deadline = time.time() + 20
@@ -100,6 +102,25 @@ def test_watermark_monitor_records_start_batches_and_end(spark):
     kinds = [e.event for e in events]
     assert kinds[0] == "started" and kinds[-1] == "terminated"
     marks = [e for e in events if e.event == "progress"]
-    assert marks and max(e.watermark for e in marks).strftime("%H:%M:%S") == "10:01:30"
-    assert max(e.watermark_local for e in marks) == "2024-11-13 18:01:30"
-    assert history and history[-1].watermark_local == "2024-11-13 18:01:30"
+    assert marks and max(e.watermark for e in marks).strftime("%H:%M:%S") == "20:16:05"
+    assert max(e.watermark_local for e in marks) == "2024-12-03 04:16:05"
+    assert history and history[-1].watermark_local == "2024-12-03 04:16:05"
+
+
+def test_stream_table_reads_files_and_folders_with_and_without_scheme(spark, tmp_path):
+    rows = spark.createDataFrame([(1, datetime(2024, 12, 2), "x")], LINE_SCHEMA)
+    rows.coalesce(1).write.parquet(f"{tmp_path}/folder/text_lines.parquet")
+    part = next((tmp_path / "folder" / "text_lines.parquet").glob("part-*"))
+    (tmp_path / "file").mkdir()
+    (tmp_path / "file" / "text_lines.parquet").write_bytes(part.read_bytes())
+    for k, base in enumerate([f"{tmp_path}/folder", f"file://{tmp_path}/folder", f"{tmp_path}/file", f"file://{tmp_path}/file"]):
+        query = start(stream_table(spark, base, "text_lines"), "append", "memory", name=f"streamed_{k}", checkpoint=scratch(), available_now=True)
+        query.awaitTermination()
+        assert spark.table(f"streamed_{k}").count() == 1
+    with pytest.raises(AnalysisException):
+        stream_table(spark, f"{tmp_path}/nowhere", "text_lines")
+
+
+def test_empty_word_counts_as_a_distinct_value(spark):
+    df = spark.createDataFrame([("",), ("",), (None,)], "word string")
+    assert df.agg(estimate_distinct("word")).first()[0] == 1

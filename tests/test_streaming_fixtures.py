@@ -34,23 +34,20 @@ def test_watermarked_windows_emit_each_finished_minute_once(spark):
     stats = jobs.build_finished_minute_pv_uv(src.stream())
     q = start(stats, "append", "memory", name="fixture_b", checkpoint=scratch())
     src.queries.append(q)
+    # Made-up events: two in one minute, one that opens the next but one, one out of order, one far ahead.
     lines = [
-        "2024-11-13 10:00:59,hello", "2024-11-13 10:01:00,hello", "2024-11-13 10:02:30,world",
-        "2024-11-13 10:03:59,hello", "2024-11-13 10:04:00,hello", "2024-11-13 10:06:00,world",
-        "2024-11-13 10:08:00,spark", "2024-11-13 10:09:59,spark", "2024-11-13 10:10:00,spark",
+        "2024-12-02 20:15:10,ember", "2024-12-02 20:15:50,ember", "2024-12-02 20:17:05,slate",
+        "2024-12-02 20:16:40,ember", "2024-12-02 20:21:00,moss",
     ]
     emitted_after = []
     for line in lines:
         src.step([(line,)])
         emitted_after.append(sorted(r.window_start.strftime("%H:%M") for r in memory_rows(spark, "fixture_b")))
-    assert emitted_after[1] == []
-    assert emitted_after[2] == ["10:00"]
-    assert emitted_after[5] == ["10:00", "10:01", "10:02", "10:03", "10:04"]
-    assert emitted_after[-1] == ["10:00", "10:01", "10:02", "10:03", "10:04", "10:06", "10:08"]
-    assert all(r.pv == 1 and r.uv == 1 for r in memory_rows(spark, "fixture_b"))
+    assert emitted_after == [[], [], ["20:15"], ["20:15"], ["20:15", "20:16", "20:17"]]
+    assert sorted((r.pv, r.uv) for r in memory_rows(spark, "fixture_b")) == [(1, 1), (1, 1), (2, 1)]
     # A line for a window that has closed is dropped and counted as such.
-    src.step([("2024-11-13 10:00:30,late",)])
-    assert len(memory_rows(spark, "fixture_b")) == 7
+    src.step([("2024-12-02 20:15:30,late",)])
+    assert len(memory_rows(spark, "fixture_b")) == 3
     dropped = q.lastProgress["stateOperators"][0]["numRowsDroppedByWatermark"]
     progress = [p for p in q.recentProgress if p["numInputRows"] == 1][-1]
     assert progress["stateOperators"][0]["numRowsDroppedByWatermark"] == 1 or dropped == 1
@@ -63,21 +60,20 @@ def test_event_windows_without_watermark_complete_and_sorted(spark):
     stats = window_stats(rows, "event_time", "word", "2 minutes").orderBy("window_start")
     q = start(stats, "complete", "memory", name="fixture_a", checkpoint=scratch())
     src.queries.append(q)
-    src.step([("2024-11-13 10:01:00,hello",), ("2024-11-13 10:02:30,world",),
-              ("2024-11-13 10:03:45,hello",), ("2024-11-13 10:06:00,world",)])
+    src.step([("2024-12-02 07:20:10,fern",), ("2024-12-02 07:21:59,fern",), ("2024-12-02 07:22:00,reed",),
+              ("2024-12-02 07:27:15,fern",), ("2024-12-02 07:27:40,reed",)])
     got = [(r.window_start.strftime("%H:%M"), r.pv, r.uv) for r in memory_rows(spark, "fixture_a")]
-    assert got == [("10:00", 1, 1), ("10:02", 2, 2), ("10:06", 1, 1)]
+    assert got == [("07:20", 2, 1), ("07:22", 1, 1), ("07:26", 2, 2)]
     q.stop()
 
 
 def test_sliding_windows_put_each_row_in_two(spark):
     df = spark.createDataFrame(
-        [("2024-11-13 10:01:00,hello",), ("2024-11-13 10:02:30,world",),
-         ("2024-11-13 10:03:45,hello",), ("2024-11-13 10:06:00,world",)], VALUE)
+        [("2024-12-02 07:03:00,fern",), ("2024-12-02 07:08:00,reed",), ("2024-12-02 07:09:30,fern",)], VALUE)
     counts = window_counts(parse_word_lines(df), "event_time", ["word"], "10 minutes", "5 minutes")
     got = sorted((r.window_start.strftime("%H:%M"), r.word, r["count"]) for r in counts.collect())
-    assert got == [("09:55", "hello", 2), ("09:55", "world", 1), ("10:00", "hello", 2),
-                   ("10:00", "world", 2), ("10:05", "world", 1)]
+    assert got == [("06:55", "fern", 1), ("07:00", "fern", 2), ("07:00", "reed", 1),
+                   ("07:05", "fern", 1), ("07:05", "reed", 1)]
 
 
 def test_sort_with_update_mode_is_rejected(spark):
@@ -107,10 +103,11 @@ def test_dedup_by_uid_drops_late_rows_in_steps(spark):
     kept = jobs.build_dedup_visits(src.stream(), ["uid"])
     q = start(kept, "append", "memory", name="fixture_c", checkpoint=scratch())
     src.queries.append(q)
-    for line in ["1,hangge,2023-09-14 11:00:00", "2,lili,2023-09-14 11:01:00",
-                 "3,tom,2023-09-14 10:10:00", "1,hangge,2023-09-14 10:01:00"]:
+    # Uid 72 comes ten minutes late, uid 70 comes twice.
+    for line in ["70,ash,2024-12-02 08:30:00", "71,elm,2024-12-02 08:29:30", "72,oak,2024-12-02 08:20:00",
+                 "70,ash,2024-12-02 08:31:00", "73,fir,2024-12-02 08:30:10"]:
         src.step([(line,)])
-    assert sorted(r.uid for r in memory_rows(spark, "fixture_c")) == ["1", "2"]
+    assert sorted(r.uid for r in memory_rows(spark, "fixture_c")) == ["70", "71", "73"]
     q.stop()
 
 
@@ -119,9 +116,8 @@ def test_dedup_in_one_batch_keeps_every_uid(spark):
     kept = jobs.build_dedup_visits(src.stream(), ["uid"])
     q = start(kept, "append", "memory", name="fixture_c1", checkpoint=scratch())
     src.queries.append(q)
-    src.step([(line,) for line in ["1,hangge,2023-09-14 11:00:00", "2,lili,2023-09-14 11:01:00",
-                                   "3,tom,2023-09-14 10:10:00", "1,hangge,2023-09-14 10:01:00"]])
-    assert sorted(r.uid for r in memory_rows(spark, "fixture_c1")) == ["1", "2", "3"]
+    src.step([("80,ash,2024-12-02 06:00:00",), ("81,elm,2024-12-02 05:00:00",), ("80,oak,2024-12-02 06:00:05",)])
+    assert sorted(r.uid for r in memory_rows(spark, "fixture_c1")) == ["80", "81"]
     q.stop()
 
 
@@ -140,7 +136,7 @@ def test_dedup_within_watermark_frees_state(spark):
     q.stop()
 
 
-PEOPLE = [("hangge", "male"), ("lili", "female"), ("tom", "male")]
+PEOPLE = [("mira", "female"), ("odo", "male")]
 
 
 def test_stream_static_left_join(spark):
@@ -150,25 +146,23 @@ def test_stream_static_left_join(spark):
     enriched = jobs.build_age_enrichment(lines, people)
     q = start(enriched.select("name", "age", "sex"), "append", "memory", name="fixture_d", checkpoint=scratch())
     src.queries.append(q)
-    src.step([("tom,12",), ("hangge,99",), ("jerry,10",)])
+    src.step([("odo,41",), ("mira,7",), ("quill,63",)])
     got = sorted((r.name, r.age, r.sex) for r in memory_rows(spark, "fixture_d"))
-    assert got == [("hangge", 99, "male"), ("jerry", 10, None), ("tom", 12, "male")]
+    assert got == [("mira", 7, "female"), ("odo", 41, "male"), ("quill", 63, None)]
     q.stop()
 
 
+# Made-up people: odo's ages meet both ends of the ten minutes, quill's comes too late, 7 is still open at the end.
 LEFT = [
-    (1, "hangge,male,2023-09-05 10:41:00"), (2, "tom,male,2023-09-05 10:42:00"),
-    (3, "lili,female,2023-09-05 10:43:00"), (4, "jerry,female,2023-09-05 10:31:00"),
-    (5, "jerry,female,2023-09-05 10:41:00"), (6, "jerry,female,2023-09-05 10:42:00"),
-    (7, "jerry,female,2023-09-05 10:42:01"), (8, "jerry,female,2023-09-05 10:43:00"),
-    (9, "jerry,female,2023-09-05 10:43:01"), (10, "jerry,female,2023-09-05 10:44:00"),
-    (11, "jerry,female,2023-09-05 10:45:00"), (12, "jerry,female,2023-09-05 10:55:00"),
+    (5, "mira,female,2024-12-02 15:06:00"), (1, "mira,female,2024-12-02 15:00:00"), (2, "odo,male,2024-12-02 15:01:00"),
+    (3, "odo,male,2024-12-02 15:04:30"), (4, "quill,female,2024-12-02 15:02:00"), (6, "odo,male,2024-12-02 15:05:30"),
+    (7, "mira,female,2024-12-02 15:20:00"),
 ]
 RIGHT = [
-    (101, "hangge,100,2023-09-05 10:43:00"), (102, "jerry,1,2023-09-05 10:44:00"),
-    (103, "jerry,1,2023-09-05 10:56:00"), (104, "lili,33,2023-09-05 10:45:00"),
+    (102, "odo,41,2024-12-02 15:11:00"), (101, "mira,7,2024-12-02 15:06:00"), (103, "odo,41,2024-12-02 15:11:01"),
+    (104, "mira,8,2024-12-02 14:59:59"), (105, "odo,42,2024-12-02 15:14:30"), (106, "quill,5,2024-12-02 15:21:00"),
 ]
-ARRIVAL = datetime(2023, 9, 5, 11, 0, 0)
+ARRIVAL = datetime(2024, 12, 2, 16, 0, 0)
 
 
 def _line_rows(rows):
@@ -196,14 +190,14 @@ def _run_join(spark, name, how, steps):
 def test_interval_join_single_batch(spark):
     out = _run_join(spark, "fixture_e1", "inner", [(LEFT, RIGHT)])
     assert sorted((r.left_line_id, r.right_line_id) for r in out) == [
-        (1, 101), (3, 104), (5, 102), (6, 102), (7, 102), (8, 102), (9, 102), (10, 102), (12, 103)]
+        (1, 101), (2, 102), (3, 102), (3, 103), (3, 105), (5, 101), (6, 102), (6, 103), (6, 105)]
     assert list(out[0].asDict()) == ["left_line_id", "right_line_id", "name", "sex", "ts1", "age", "ts2"]
 
 
 def test_interval_join_two_steps_drops_late_rows(spark):
-    out = _run_join(spark, "fixture_e2", "inner", [(LEFT[:3], RIGHT[:1]), (LEFT[3:], RIGHT[1:])])
+    out = _run_join(spark, "fixture_e2", "inner", [(LEFT[:1], RIGHT[:1]), (LEFT[1:], RIGHT[1:])])
     assert sorted((r.left_line_id, r.right_line_id) for r in out) == [
-        (1, 101), (3, 104), (7, 102), (8, 102), (9, 102), (10, 102), (12, 103)]
+        (5, 101), (6, 102), (6, 103), (6, 105)]
 
 
 def test_left_outer_interval_join_emits_final_misses(spark):
@@ -211,7 +205,7 @@ def test_left_outer_interval_join_emits_final_misses(spark):
     pairs = sorted((r.left_line_id, r.right_line_id) for r in out if r.right_line_id is not None)
     misses = sorted(r.left_line_id for r in out if r.right_line_id is None)
     assert len(pairs) == 9
-    assert misses == [2, 4]
+    assert misses == [4]
 
 
 def test_outer_stream_join_without_watermark_is_rejected(spark):
@@ -229,11 +223,11 @@ def test_stream_join_in_update_mode_is_rejected(spark):
 
 
 def test_union_and_grouped_sum(spark):
-    pairs = [(1, 10), (1, 10), (2, 10), (2, 20), (3, 20), (3, 20), (4, 30), (4, 30), (5, 30), (5, 40), (6, 40)]
-    parts = [spark.createDataFrame([(i, r, 10)], "id int, region int, val int") for i, r in pairs]
+    pairs = [(7, 10), (7, 10), (8, 20), (9, 20), (9, 20), (9, 30)]
+    parts = [spark.createDataFrame([(i, r, 4)], "id int, region int, val int") for i, r in pairs]
     out = grouped_sum(union_all(*parts), ["region", "id"], "val", "sum_val")
     assert sorted(tuple(r) for r in out.collect()) == [
-        (10, 1, 20), (10, 2, 10), (20, 2, 10), (20, 3, 20), (30, 4, 20), (30, 5, 10), (40, 5, 10), (40, 6, 10)]
+        (10, 7, 8), (20, 8, 4), (20, 9, 8), (30, 9, 4)]
 
 
 def test_grouped_sum_of_only_nulls_is_null(spark):
@@ -306,7 +300,7 @@ def test_finished_minutes_job_restarts_without_writing_twice(spark):
 
 
 def test_unbounded_stream_join_keeps_late_rows(spark):
-    out = _run_join(spark, "fixture_e4", "inner_unbounded", [(LEFT[:3], RIGHT[:1]), (LEFT[3:], RIGHT[1:])])
+    out = _run_join(spark, "fixture_e4", "inner_unbounded", [(LEFT[:1], RIGHT[:1]), (LEFT[1:], RIGHT[1:])])
     assert len(out) == 9
 
 
@@ -363,18 +357,18 @@ def test_parse_lines_error_handling(spark):
 def test_started_interval_join_resumes_from_its_checkpoint(spark):
     left, right = SteppedSource(spark, LINE_SCHEMA), SteppedSource(spark, LINE_SCHEMA)
     out, ckpt = scratch(), scratch()
-    left.stage(_line_rows(LEFT[:3]))
+    left.stage(_line_rows(LEFT[:1]))
     right.stage(_line_rows(RIGHT[:1]))
     q = jobs.start_interval_join(left.stream(), right.stream(), out, ckpt)
     q.processAllAvailable()
     q.stop()
-    left.stage(_line_rows(LEFT[3:]))
+    left.stage(_line_rows(LEFT[1:]))
     right.stage(_line_rows(RIGHT[1:]))
     q = jobs.start_interval_join(left.stream(), right.stream(), out, ckpt)
     q.processAllAvailable()
     q.stop()
     got = sorted((r.left_line_id, r.right_line_id) for r in spark.read.parquet(out).collect())
-    assert got == [(1, 101), (3, 104), (7, 102), (8, 102), (9, 102), (10, 102), (12, 103)]
+    assert got == [(5, 101), (6, 102), (6, 103), (6, 105)]
 
 
 def test_started_dedup_writes_each_uid_once_across_restarts(spark):

@@ -1,5 +1,6 @@
 """Splitting rules and line parsers on small made-up lines, odd ones included."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -159,3 +160,12 @@ def test_sentence_lines(spark):
     )
     got = [(r.line_id, r.pos, r.word) for r in sentence_words(df, keep=("line_id",)).orderBy("line_id", "pos").collect()]
     assert got == [(1, 0, "w1"), (1, 1, "w2"), (1, 2, "w3"), (2, 0, "a,"), (2, 1, "b"), (4, 0, "")]
+
+
+def test_long_separator_runs_split_in_linear_time(spark):
+    run = 1_000_000
+    df = spark.createDataFrame([("a" + " " * run + "b",), ("a" + "é" * run + "b",), (" " * run,)], "t string")
+    took = time.perf_counter()
+    got = df.select(F.size(nonword_split("t")), F.length(trim_control("t")), F.size(split_dropping_trailing("t", " "))).collect()
+    assert [tuple(r) for r in got] == [(2, run + 2, run + 1), (2, run + 2, 1), (0, 0, 0)]
+    assert time.perf_counter() - took < 20
