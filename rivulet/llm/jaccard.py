@@ -8,7 +8,8 @@ cent of their union.  Sets are compared by 64-bit shingle hashes.
    that link must share a shingle among their first ones, so only those are
    indexed, with their position.
 3. An index entry is skipped, without looking at the sets, if its position and
-   its set's size rule out enough overlap with the other set.
+   its set's size rule out enough overlap with the other set.  A bitmap with
+   about one bit a shingle rules out most of the other pairs.
 4. Every index list first compares its sets with a few leading ones.  A set
    that links to one takes over that set's class, and with it all that is
    already known of the class's links.  Only lists in which several classes
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.hashing import distinct, shingles_of
-from rivulet.llm.storage import saved, small_keys
+from rivulet.llm.storage import passing, saved, small_keys
 
 # Most shingles for which a frequency is broadcast, at 9 bytes each.
 FREQUENT = 1 << 21
@@ -52,6 +53,21 @@ def _binaries(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Bit ``i``: whether an odd number of shingles end in the binary digits of ``i``."""
+    width = max(64, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(width - 1)).view(np.int64), minlength=width).astype(np.uint8) & 1, bitorder="little")
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """How many shingles at least are in one of two sets only, by their parities."""
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def frequent_shingles(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in many documents (sorted hashes) and the binary order of magnitude of their number.
 
@@ -87,14 +103,14 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> tuple[np.ndarra
 
 
 def _heads(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per document: set size, digest of the set, and the shingles to index in their common order."""
+    """Per document: set size, digest of the set, its parities, and the shingles to index in their common order."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, words))
 
     def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = frequent.value
         for part in _slices(batches):
             shingles, at = shingles_of(part.column(1), words)
-            sizes, digests, heads = [], [], []
+            sizes, digests, parities, heads = [], [], [], []
             for a, b in zip(at[:-1], at[1:], strict=True):
                 own = distinct(shingles[a:b])
                 n = len(own)
@@ -104,17 +120,24 @@ def _heads(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) ->
                     own_rank = np.where(known[near] == own, rank[near], 0)
                 heads.append(own[np.argsort(own_rank, kind="stable")][: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 sizes.append(n)
+                parities.append(_parities(own))
                 odd = own * (own | np.uint64(1))
                 digests.append(np.array([own.sum(dtype=np.uint64), odd.sum(dtype=np.uint64)], np.uint64))
             flat = np.concatenate([*heads, np.zeros(0, np.int64)])
             ends = np.cumsum([0, *map(len, heads)])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), _binaries(digests), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["doc", "n", "digest", "head"],
+                [
+                    part.column(0),
+                    pa.array(sizes, pa.int64()),
+                    _binaries(digests),
+                    _binaries(parities),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                ],
+                ["doc", "n", "digest", "parities", "head"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(head, f"doc {kind}, n long, digest binary, head array<long>")
+    return docs.select(doc_id, text).mapInArrow(head, f"doc {kind}, n long, digest binary, parities binary, head array<long>")
 
 
 def _may_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -123,14 +146,26 @@ def _may_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Co
     return most * (100 + percent) >= percent * (n + other_n)
 
 
+def _alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that the parities of their sets do not rule out."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in part.column(k)] for k in (3, 4))
+            least = np.array([least_difference(*two) for two in zip(x, y, strict=True)], np.int64)
+            yield part.select([0, 1]).filter(pa.array(least * (100 + percent) <= part.column(2).to_numpy() * (100 - percent)))
+
+    side = lambda c: members.where("doc = lead").select(F.col("doc").alias(c), F.col("n").alias(f"{c}_n"), F.col("parities").alias(f"{c}_parities"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.expr("a_n + b_n"), "a_parities", "b_parities")
+    return both.mapInArrow(judge, pairs.select("a", "b").schema)
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int, kind: type) -> DataFrame:
     """The pairs whose sets overlap enough, with ``spare``, the shingles they have in common beyond the least.
 
     ``kind`` is the number type that shingle hashes are cut to for the
     comparison; a shorter one moves fewer bytes.
     """
-    pairs = saved(pairs, "pairs")
-    ids = saved(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "pair_docs")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 64):
@@ -150,11 +185,14 @@ def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words:
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "spare"]).filter(pa.array([s >= 0 for s in spare], pa.bool_()))
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    chosen = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(small_keys(ids), "doc", "left_semi")
-    sets = saved(chosen.mapInArrow(full, f"doc {id_type}, shingles binary"), "sets")
-    side = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"{c}_set"))
-    found = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_set", "b_set")
-    return saved(found.mapInArrow(compare, f"a {id_type}, b {id_type}, spare long"), "compared")
+    with passing(docs.sparkSession) as keep:
+        pairs = keep(pairs, "pairs")
+        ids = keep(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "pair_docs")
+        chosen = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(small_keys(ids), "doc", "left_semi")
+        sets = keep(chosen.mapInArrow(full, f"doc {id_type}, shingles binary"), "sets")
+        side = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"{c}_set"))
+        found = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_set", "b_set")
+        return saved(found.mapInArrow(compare, f"a {id_type}, b {id_type}, spare long"), "compared")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
@@ -177,13 +215,26 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     in their class.  Rows that repeat an id count as that one document.  Other
     columns are ignored.
     """
-    heads = saved(_heads(docs, doc_id, text, words, percent), "heads")
-    same = heads.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("lead"))
-    members = saved(heads.where("n > 0").join(same, ["n", "digest"]).select("doc", "n", "lead", "head"), "members")
+    with passing(docs.sparkSession) as keep:
+        return saved(_classes(docs, doc_id, text, words, percent, keep), "classes")
+
+
+def _members(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Every document with its ``lead``, the first of those with the same set; only leads carry what describes the set."""
+    with passing(docs.sparkSession) as keep_heads:
+        heads = keep_heads(_heads(docs, doc_id, text, words, percent), "heads")
+        same = heads.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("lead"))
+        led = heads.join(same, ["n", "digest"], "left").withColumn("lead", F.coalesce("lead", "doc"))
+        of_lead = lambda c: F.when(F.col("doc") == F.col("lead"), F.col(c)).alias(c)
+        return keep(led.select("doc", "n", "lead", of_lead("parities"), of_lead("head")), "members")
+
 
+def _classes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The result of ``near_duplicate_classes``; ``keep`` stores the steps."""
+    members = _members(docs, doc_id, text, words, percent, keep)
     entries = members.where("doc = lead").select("doc", "n", F.posexplode("head").alias("at", "shingle"))
-    shared = saved(entries.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1").select("shingle"), "shared")
-    index = saved(entries.join(small_keys(shared), "shingle"), "index")
+    shared = keep(entries.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1").select("shingle"), "shared")
+    index = keep(entries.join(small_keys(shared), "shingle"), "index")
 
     may = lambda x, y: _may_link(percent, F.col(f"{x}n"), F.col(f"{x}at"), F.col(f"{y}n"), F.col(f"{y}at"))
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
@@ -191,20 +242,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     leads = index.groupBy("shingle").agg(F.array_distinct(F.array(*[lead(k) for k in range(LEADS)])).alias("leads"))
     led = index.join(leads, "shingle").select("doc", "n", "at", F.explode("leads").alias("lead")).where(F.col("doc") != F.col("lead.doc"))
     compared = led.where(may("", "lead.")).select(*ordered("doc", "lead.doc")).distinct()
-    compared = saved(compared, "compared")
-    linked = _linked(compared, docs, doc_id, text, words, percent)
+    compared = keep(compared, "compared")
+    linked = _linked(_alike(compared, members, percent), docs, doc_id, text, words, percent)
 
     classes = connected_components(linked)
     classed = index.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    classed = saved(classed.select("shingle", "doc", "n", "at", "component"), "classed")
+    classed = keep(classed.select("shingle", "doc", "n", "at", "component"), "classed")
     mixed = classed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = saved(classed.join(mixed.select("shingle"), "shingle"), "open_lists")
+    open_lists = keep(classed.join(mixed.select("shingle"), "shingle"), "open_lists")
     x, y = open_lists.alias("x"), open_lists.alias("y")
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & may("x.", "y."))
     rest = across.select(*ordered("x.doc", "y.doc")).distinct().join(compared, ["a", "b"], "left_anti")
-    linked = linked.union(_linked(rest, docs, doc_id, text, words, percent))
+    linked = linked.union(_linked(_alike(rest, members, percent), docs, doc_id, text, words, percent))
 
     classes = connected_components(linked).select(F.col("node").alias("lead"), "component")
     result = members.select("doc", "n", "lead").join(classes, "lead", "left").select("doc", "n", F.coalesce("component", "lead").alias("component"))
-    result = result.union(heads.where("n = 0").select("doc", "n", "doc"))
     return result.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
