@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rivulet.plans import feed, people, resume, text, values, visits, words
+from rivulet.plans import events, feed, people, resume, text, values, visitors, visits, words
 from rivulet.streaming import recorded
 
 JOBS = {
@@ -58,4 +58,13 @@ JOBS = {
     "word_count_upsert_table": recorded.word_count_upsert_table,
     "region_union_sum": values.region_union_sum,
     "value_increment": values.value_increment,
+    "finished_minute_corrections": words.finished_minute_corrections,
+    "hourly_top_words": words.hourly_top_words,
+    "visitor_sessions": visitors.visitor_sessions,
+    "visitor_retention": visitors.visitor_retention,
+    "dedup_visits_within_watermark_fixed": visits.dedup_visits_within_watermark_fixed,
+    "people_dimension_refresh": people.people_dimension_refresh,
+    "kafka_late_record_counts": feed.kafka_late_record_counts,
+    "feed_quality_by_hour": recorded.feed_quality_by_hour,
+    "stream_job_events": events.stream_job_events,
 }

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.batches import BATCH, arrival_minute, batch_maxima, final_watermark, is_late_window
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.tokenize import message_text, tokenize
-from rivulet.operators.windows import window_counts, window_vocabulary
-from rivulet.session import use_utc
+from rivulet.operators.windows import distinct_sketch, window_counts, window_vocabulary
+from rivulet.plans.common import stored_marks, with_marks
+from rivulet.session import stored, use_utc
 from rivulet.sources.kafka import WORD_FEED_TOPIC
 from rivulet.sources.tables import read_table
 from rivulet.streaming import recorded
@@ -92,10 +94,33 @@ def kafka_retry_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _polled_minutes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Polled records per poll minute and 1-minute window of create time, and the watermark of each poll minute."""
+    use_utc(spark)
+    polled = read_table(spark, base_dir, "polled_messages").withColumn(BATCH, arrival_minute("poll_ts"))
+    polled = polled.select(BATCH, "timestamp", F.hex("key").alias("key"))
+    grouped = polled.groupBy(BATCH, F.window("timestamp", "1 minute").end.alias("window_end"))
+    partials = stored(grouped.agg(F.count("*").alias("rows"), F.max("timestamp").alias("max_time"), distinct_sketch("key").alias("keys")))
+    marks = stored_marks(batch_maxima(partials, "max_time", "__max"), ["__max"])
+    return with_marks(partials, marks), marks
+
+
 def kafka_finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records and estimated distinct keys per finished minute of record time (1-minute watermark).
+    """Records and estimated distinct keys per finished minute of create time, over all topics.
 
-    Runs the streaming job over the recorded log: windows are appended once the
-    watermark passes them, and records behind the watermark are dropped.
+    Every poll minute is a batch.  Records whose window the 1-minute watermark
+    had closed before their batch are dropped.
     """
-    return recorded.feed_finished_minute_pv_uv(spark, base_dir)
+    partials, marks = _polled_minutes(spark, base_dir)
+    minutes = partials.where(~is_late_window(F.col("window_end"))).groupBy("window_end").agg(
+        F.sum("rows").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("uv")
+    )
+    start = (F.col("window_end") - F.expr("INTERVAL 1 MINUTE")).alias("window_start")
+    return minutes.where(F.col("window_end") <= final_watermark(marks)).select(start, "window_end", "pv", "uv")
+
+
+def kafka_late_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per poll minute, the records received and those that the 1-minute watermark dropped."""
+    partials, _ = _polled_minutes(spark, base_dir)
+    dropped = F.when(is_late_window(F.col("window_end")), F.col("rows")).otherwise(0)
+    return partials.groupBy(BATCH).agg(F.sum("rows").alias("rows"), F.sum(dropped).alias("dropped"))

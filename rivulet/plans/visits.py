@@ -9,6 +9,7 @@ shuffles, so such a key never lands in one task whole.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,7 @@ from rivulet.operators.batches import BATCH, final_watermark, is_late_row
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_visit_lines, valid
 from rivulet.operators.windows import window_stats
-from rivulet.plans.common import lines, single_stream_marks, with_marks
-from rivulet.streaming import recorded
+from rivulet.plans.common import DELAY, lines, single_stream_marks, with_marks
 
 
 def visit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,14 +61,33 @@ def dedup_visits_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return on_time.select("uid", "word", "ts").distinct()
 
 
-def dedup_visits_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visits de-duplicated by uid only while a copy can still arrive within the watermark.
+def _remembered(visits: pd.DataFrame) -> pd.DataFrame:
+    """Of one uid's first visits per batch, those that come when the uid is not remembered."""
+    visits = visits.sort_values(BATCH)
+    keep, until = [], None
+    for ts, watermark in zip(visits["ts"], visits["watermark"], strict=True):
+        keep.append(until is None or (not pd.isna(watermark) and until <= watermark))
+        if keep[-1]:
+            until = ts + pd.Timedelta(DELAY)
+    return visits.loc[keep, ["line_id", "uid", "word", "ts"]]
+
 
-    A uid's state lives until the watermark passes its first time plus the
-    delay; a later visit by the same uid is then new again.  Returns one row per
-    kept visit: uid, word, ts.
+def dedup_visits_within_watermark_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits kept by uid when a uid is remembered until the watermark passes its visit's time plus a minute.
+
+    Batches are arrival minutes.  Within a batch only a uid's first visit can
+    be kept, so an aggregation first leaves one row per uid and batch; a uid
+    then has at most as many rows as the recording has minutes.
     """
-    return recorded.dedup_within_watermark(spark, base_dir)
+    on_time, _ = _on_time(spark, base_dir)
+    first = F.min(F.struct("arrival_ts", "line_id", "word", "ts", "watermark")).alias("first")
+    firsts = on_time.groupBy("uid", BATCH).agg(first).select("uid", BATCH, "first.*")
+    return firsts.groupBy("uid").applyInPandas(_remembered, "line_id bigint, uid string, word string, ts timestamp")
+
+
+def dedup_visits_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits de-duplicated by uid only while a copy can still arrive: uid, word and time of each kept one."""
+    return dedup_visits_within_watermark_fixed(spark, base_dir).select("uid", "word", "ts")
 
 
 def dedup_then_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ on the watermark replay the stream's arrival-minute micro-batches (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import DEFAULT_DISPLAY_ZONE, format_in_zone
@@ -197,3 +197,30 @@ def event_lag_by_hour(spark: SparkSession, base_dir: str, delay_seconds: int = 6
         "lag_max",
         "beyond_delay",
     )
+
+
+def finished_minute_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Right views and distinct words of the minutes that were published without their late lines."""
+    partials, _ = _minute_partials(spark, base_dir, ["word"], sketch=False)
+    on_time = F.when(is_late_window(F.col("window_end")), 0).otherwise(F.col("rows"))
+    words = partials.groupBy("window_start", "window_end", "word").agg(F.sum(on_time).alias("published"), F.sum("rows").alias("rows"))
+    minutes = words.groupBy("window_start", "window_end").agg(
+        F.sum("published").alias("published_pv"), F.sum("rows").alias("pv"), F.count("*").alias("uv")
+    )
+    return minutes.where("pv > published_pv")
+
+
+def hourly_top_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent words of each hour, with their change from the hour before."""
+    hour = F.date_trunc("hour", "event_time").alias("hour_start")
+    counts = word_rows(spark, base_dir).groupBy(hour, "word").agg(F.count("*").alias("count"))
+    # Each count also appears in the next hour as the number to compare with, so one scan serves both.
+    now = F.struct(F.col("hour_start"), F.col("count"), F.lit(0).cast("bigint").alias("before"))
+    later = F.struct(
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.lit(0).cast("bigint").alias("count"), F.col("count").alias("before")
+    )
+    both = counts.select("word", F.inline(F.array(now, later))).groupBy("hour_start", "word")
+    both = both.agg(F.sum("count").alias("count"), F.sum("before").alias("before")).where("count > 0")
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("count"), "word"))
+    ranked = both.withColumn("rank", rank).where(F.col("rank") <= top)
+    return ranked.select("hour_start", "rank", "word", "count", (F.col("count") - F.col("before")).alias("change"))

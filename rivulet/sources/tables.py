@@ -40,6 +40,9 @@ KAFKA_SCHEMA = StructType(
     ]
 )
 
+# Message-log records with the time at which a consumer polled them.
+POLLED_SCHEMA = StructType([*KAFKA_SCHEMA.fields, StructField("poll_ts", TimestampType(), True)])
+
 PEOPLE_SCHEMA = StructType([StructField("name", StringType(), False), StructField("sex", StringType(), True)])
 
 REGION_VALUES_SCHEMA = StructType(
@@ -57,6 +60,7 @@ SCHEMAS = {
     "profile_lines": LINE_SCHEMA,
     "age_lines": LINE_SCHEMA,
     "feed_messages": KAFKA_SCHEMA,
+    "polled_messages": POLLED_SCHEMA,
     "people": PEOPLE_SCHEMA,
     "region_values": REGION_VALUES_SCHEMA,
 }

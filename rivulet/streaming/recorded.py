@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.parsing import check_word_lines, rejected, valid
+from rivulet.operators.parsing import check_age_lines, check_profile_lines, check_visit_lines, check_word_lines, rejected, valid
 from rivulet.operators.tokenize import tokenize
 from rivulet.operators.windows import window_counts, window_stats, window_vocabulary
 from rivulet.session import fresh_dir, prefer_rocksdb_state, use_utc
 from rivulet.sources.kafka import payload, record_view
+from rivulet.sources.sql import sql
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.jobs import (
-    build_dedup_visits,
-    build_feed_finished_minute_pv_uv,
     build_messages_per_key,
     build_token_count,
     start_age_enrichment,
@@ -94,34 +93,10 @@ def publish_lines(spark: SparkSession, base_dir: str, topic: str = "lines", serv
     return spark.read.parquet(f"{root}/{topic}").select(F.col("value").cast("string").alias("value"))
 
 
-def dedup_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visits de-duplicated by uid within the watermark, run as a stream over the recording."""
-    use_utc(spark)
-    root = fresh_dir(spark, "dedup_within_watermark")
-    lines = stream_table(spark, base_dir, "visit_lines", max_files_per_trigger=1)
-    kept = build_dedup_visits(lines, ["uid"], bounded=True)
-    _run_recorded(
-        spark, lambda: start(kept, "append", "parquet", f"{root}/out", f"{root}/checkpoint", "dedup_within_watermark", available_now=True)
-    )
-    return spark.read.schema("uid string, word string, ts timestamp").parquet(f"{root}/out")
-
-
 def people_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "people")
 
 
-def feed_finished_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the finished-minute record count over the recorded message log to its end."""
-    use_utc(spark)
-    root = fresh_dir(spark, "feed_finished_minute")
-    records = stream_table(spark, base_dir, "feed_messages")
-    stats = build_feed_finished_minute_pv_uv(records)
-    _run_recorded(
-        spark, lambda: start(stats, "append", "parquet", f"{root}/out", f"{root}/checkpoint", "feed_finished_minute", available_now=True)
-    )
-    return spark.read.schema("window_start timestamp, window_end timestamp, pv bigint, uv bigint").parquet(f"{root}/out")
-
-
 def _stream_root(spark: SparkSession, purpose: str) -> str:
     use_utc(spark)
     return fresh_dir(spark, purpose)
@@ -254,3 +229,31 @@ def event_window_pv_uv_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     schema = "window_start timestamp, window_end timestamp, pv bigint, uv bigint"
     return _latest_or_empty(spark, f"{root}/table", schema).orderBy("window_start")
+
+
+# Lines and bad lines of all feeds per hour of arrival; every feed is a named stream.
+FEED_QUALITY_SQL = """
+SELECT feed, date_trunc('HOUR', arrival_ts) AS hour_start, count(*) AS lines, count(reason) AS bad_lines
+FROM (
+  SELECT 'word' AS feed, arrival_ts, reason FROM word_feed
+  UNION ALL SELECT 'visit', arrival_ts, reason FROM visit_feed
+  UNION ALL SELECT 'profile', arrival_ts, reason FROM profile_feed
+  UNION ALL SELECT 'age', arrival_ts, reason FROM age_feed
+)
+GROUP BY 1, 2
+"""
+
+
+def feed_quality_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines received and lines that fail parsing, per feed and hour, as one SQL query over four streams."""
+    root = _stream_root(spark, "feed_quality")
+    checks = {"word": check_word_lines, "visit": check_visit_lines, "profile": check_profile_lines, "age": check_age_lines}
+    feeds = {f"{name}_feed": check(stream_table(spark, base_dir, f"{name}_lines")) for name, check in checks.items()}
+    quality = sql(spark, FEED_QUALITY_SQL, **feeds)
+    _run_recorded(
+        spark,
+        lambda: start(
+            quality, "complete", checkpoint=f"{root}/checkpoint", name="feed_quality", available_now=True, foreach_batch=Snapshots(f"{root}/table")
+        ),
+    )
+    return _latest_or_empty(spark, f"{root}/table", "feed string, hour_start timestamp, lines bigint, bad_lines bigint")

@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = [
     "text_lines", "word_lines", "visit_lines", "profile_lines", "age_lines",
-    "feed_messages", "people", "region_values",
+    "feed_messages", "polled_messages", "people", "region_values",
 ]
 
 # Columns that hold estimated distinct counts.
