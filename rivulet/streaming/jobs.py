@@ -155,12 +155,6 @@ def start_word_count_complete(lines: DataFrame, table: str, checkpoint: str, ava
     )
 
 
-def build_feed_finished_minute_pv_uv(records: DataFrame, topic: str = WORD_FEED_TOPIC, delay: str = DELAY) -> DataFrame:
-    """Finished 1-minute windows of record time: records (pv) and estimated distinct keys (uv)."""
-    rows = records.where(F.col("topic") == topic).select("timestamp", F.col("key").cast("string").alias("key"))
-    return window_stats(rows.withWatermark("timestamp", delay), "timestamp", "key", "1 minute")
-
-
 def build_messages_per_key(records: DataFrame, topic: str = WORD_FEED_TOPIC) -> DataFrame:
     """Running count of records per key (NULL keys form one group), update mode."""
     keyed = records.where(F.col("topic") == topic).select(F.col("key").cast("string").alias("key"))
