@@ -116,7 +116,7 @@ def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     total = np.full(len(words), size, np.uint64)
     for k in range(size):
         total *= _BASE
-        total[: len(words) - k] += words[k:]
+        total[: max(len(words) - k, 0)] += words[k:]
     keep = np.ones(len(words), bool)
     ends = np.repeat(at[1:], counts)
     np.less_equal(np.arange(len(words)) + size, ends, out=keep)

@@ -87,6 +87,12 @@ def test_jaccard_classes_match_all_pairs(docs, texts, empty):
     assert near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("words", [4, 5])
+def test_jaccard_takes_a_table_of_one_short_text(spark, words):
+    rows = near_duplicate_classes(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), words=words).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in rows] == [(1, 1, 1)]
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.indices((8, 8, 8)).reshape(3, -1)
     order = np.argsort(hilbert_index(list(grid), 3))
