@@ -6,13 +6,16 @@ written out with "at" and "dot", national phone numbers, numbers as long as a
 card's and random-looking keys.  Trees learn from the corpus itself what
 such spans look like: strict finds and values given after words such as
 "password" are examples, and look-alikes that fail the strict tests are
-counter-examples.  A threshold set on held-out spans decides what is added.
+counter-examples.  Two sets of trees each judge the spans whose text the other
+learnt from.  What is added is decided by a threshold for each kind, set on
+all spans of known nature.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,10 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 # Numbers that describe a span.
 FEATURES = 13
 
-# Proposed spans that train the trees at most, and precision that held-out spans must reach.
+# Proposed spans that train the trees, precision that known spans must reach, and steps of the scores from 0 to 1.
 SAMPLE = 20_000
 PRECISION = 0.95
+STEPS = 1000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -118,12 +122,17 @@ def proposals(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, in
     return found, [(*s, _describe(text, *s[:3])) for s in judged]
 
 
-def _threshold(scores: np.ndarray, y: np.ndarray) -> float:
-    """The lowest score from which on held-out spans are precise enough; 2 (never) if there is none."""
-    order = np.argsort(-scores, kind="stable")
-    precision = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
-    good = np.flatnonzero((precision >= PRECISION) & (scores[order] >= 0.5))
-    return float(scores[order][good[-1]]) if len(good) else 2.0
+def _steps(trees: list[list], about: np.ndarray, half: np.ndarray) -> np.ndarray:
+    """The score step of each span, by the trees that did not learn from its half."""
+    scores = np.where(half == 0, boosting.predict(trees[0], about), boosting.predict(trees[1], about))
+    return np.minimum((scores * STEPS).astype(np.int64), STEPS - 1)
+
+
+def _threshold(wrong: np.ndarray, right: np.ndarray) -> int:
+    """The lowest score step from which on known spans are precise enough; ``STEPS`` (never) if there is none."""
+    above = np.cumsum(right[::-1])[::-1], np.cumsum((wrong + right)[::-1])[::-1]
+    good = np.flatnonzero((wrong + right > 0) & (above[0] >= PRECISION * above[1]) & (np.arange(STEPS) >= STEPS // 2))
+    return int(good[0]) if len(good) else STEPS
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> DataFrame:
@@ -133,13 +142,14 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     ``start`` and ``end`` (characters, end exclusive) by kind as in ``KINDS``,
     then start.  ``strict`` holds the strict finds, ``spans`` the added ones
     too, which never overlap them or each other.  A null text counts as empty.
-    Up to ``sample`` proposed spans train the trees.  Other columns are ignored.
+    About ``sample`` proposed spans at most, as many of each kind, train the
+    trees; all spans of known nature set the thresholds.  Other columns are ignored.
     """
     span = "struct<kind:string,start:long,end:long>"
-    judged = "struct<kind:string,start:long,end:long,example:int,about:array<double>>"
+    judged = "struct<kind:string,start:long,end:long,example:int,half:int,about:array<double>>"
     kind = docs.schema[doc_id].dataType.simpleString()
     arrow_span = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-    arrow_judged = pa.list_(pa.struct([*arrow_span, ("example", pa.int32()), ("about", pa.list_(pa.float64()))]))
+    arrow_judged = pa.list_(pa.struct([*arrow_span, ("example", pa.int32()), ("half", pa.int32()), ("about", pa.list_(pa.float64()))]))
     arrow_spans = pa.list_(pa.struct(arrow_span))
     order = lambda s: (KINDS.index(s[0]), s[1])
     named = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in sorted(spans, key=order)]
@@ -148,19 +158,35 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
         for batch in batches:
             strict, open_spans = [], []
             for value in batch.column(1):
-                found, known = proposals(value.as_py() or "")
+                body = value.as_py() or ""
+                found, known = proposals(body)
                 strict.append(named(found))
-                open_spans.append([dict(zip(("kind", "start", "end", "example", "about"), s)) for s in known])
+                half = lambda s: crc32(body[s[1] : s[2]].encode()) % 2
+                open_spans.append([dict(zip(("kind", "start", "end", "example", "about", "half"), (*s, half(s)))) for s in known])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strict, arrow_spans), pa.array(open_spans, arrow_judged)], ["doc", "strict", "judged"])
 
     found = saved(docs.select(doc_id, text).mapInArrow(propose, f"doc {kind}, strict array<{span}>, judged array<{judged}>"), "proposals")
-    known = found.select("doc", F.explode("judged").alias("s")).where("s.example >= 0").select("doc", "s.start", "s.example", "s.about")
-    known = known.orderBy(F.xxhash64("doc", "start")).limit(sample).toArrow().to_pandas()
-    x, y = np.array(known["about"].tolist(), np.float64).reshape(-1, FEATURES), known["example"].to_numpy(np.float64)
-    train = np.arange(len(x)) % 4 > 0
-    trees = boosting.fit(x[train], y[train])
-    scores = boosting.predict(trees, x[~train])
-    limits = [_threshold(scores[own], y[~train][own]) for own in (x[~train][:, 0] == k for k in range(len(KINDS)))] if len(x) else [2.0] * len(KINDS)
+    known = found.select("doc", F.explode("judged").alias("s")).where("s.example >= 0").select("doc", "s.*")
+    share = {r["kind"]: sample / len(KINDS) / r["count"] for r in known.groupBy("kind").count().collect()}
+    shares = F.create_map(*[F.lit(x) for k in KINDS for x in (k, share.get(k, 0.0))])
+    drawn = known.withColumn("draw", F.xxhash64("doc", "start")).where(F.pmod("draw", F.lit(1 << 40)) < shares[F.col("kind")] * float(1 << 40))
+    drawn = drawn.orderBy("draw", "start").select("half", "example", "about").toArrow().to_pandas()
+    x, y = np.array(drawn["about"].tolist(), np.float64).reshape(-1, FEATURES), drawn["example"].to_numpy(np.float64)
+    trees = [boosting.fit(x[other], y[other]) for other in (drawn["half"].to_numpy() != half for half in (0, 1))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(KINDS) * STEPS * 2, np.int64)
+        for batch in batches:
+            about = batch.column(2).flatten().to_numpy().reshape(-1, FEATURES)
+            cells = (about[:, 0].astype(np.int64) * STEPS + _steps(trees, about, batch.column(0).to_numpy())) * 2 + batch.column(1).to_numpy()
+            total += np.bincount(cells, minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    counts = known.select("half", "example", "about").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    table = np.zeros(len(KINDS) * STEPS * 2, np.int64)
+    table[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    limits = {k: _threshold(*steps.T) for k, steps in zip(KINDS, table.reshape(len(KINDS), STEPS, 2), strict=True)}
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,11 +195,10 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                 kept = [(s["kind"], s["start"], s["end"]) for s in strict]
                 open_spans = [s for s in judged if s["example"] < 0 or s["kind"] == "secret"]
                 if open_spans:
-                    about = np.array([s["about"] for s in open_spans])
-                    scores = boosting.predict(trees, about)
-                    ranked = sorted(zip(scores.tolist(), open_spans), key=lambda p: (-p[0], p[1]["start"]))
-                    for score, s in ranked:
-                        if score >= limits[KINDS.index(s["kind"])] and all(s["end"] <= a or b <= s["start"] for _, a, b in kept):
+                    steps = _steps(trees, np.array([s["about"] for s in open_spans]), np.array([s["half"] for s in open_spans]))
+                    ranked = sorted(zip(steps.tolist(), open_spans), key=lambda p: (-p[0], p[1]["start"]))
+                    for step, s in ranked:
+                        if step >= limits[s["kind"]] and all(s["end"] <= a or b <= s["start"] for _, a, b in kept):
                             kept.append((s["kind"], s["start"], s["end"]))
                 spans.append(named(kept))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1).cast(arrow_spans), pa.array(spans, arrow_spans)], ["doc", "strict", "spans"])

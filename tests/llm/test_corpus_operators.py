@@ -200,3 +200,15 @@ def test_personal_data_and_redaction(spark, docs, empty):
     clean = {r.doc_id: r.text for r in redact_documents(rows).collect()}
     assert clean[0] == "Mail [EMAIL], call [PHONE]." and clean[3] is None
     assert personal_data(docs).count() == docs.count() and personal_data(empty).count() == 0
+
+
+def test_rare_keys_are_found_among_many_addresses(spark):
+    # Made-up keys, numbers and addresses.
+    rng = random.Random(11)
+    key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=12)) + "".join(rng.choices("a1B2c3D4e5F6", k=12))
+    lines = [" ".join(f"10.{rng.randrange(256)}.{k % 256}.{rng.randrange(256)}" for k in range(200)) for _ in range(200)]
+    lines += [f"token = {key()}" for _ in range(100)] + [f"number = {rng.randrange(10**23, 10**24)}" for _ in range(100)]
+    lines += [f"see {key()} there" for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id for r in personal_data(rows, sample=1000).collect() if any(s.kind == "secret" for s in r.spans)}
+    assert found == {*range(200, 300), *range(400, 420)}
