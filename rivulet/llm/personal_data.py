@@ -44,7 +44,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _WRITTEN_OUT = re.compile(r"(?i)[a-z0-9._-]{1,64} ?[\[(] ?at ?[\])] ?[a-z0-9-]{1,64}(?: ?[\[(] ?dot ?[\])] ?[a-z0-9-]{1,64})+")
 _NATIONAL = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_])(?=[A-Za-z+/_]{0,40}[0-9])[A-Za-z0-9+/_]{12,200}(?![A-Za-z0-9+/_])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_])(?=[A-Za-z+/_]*[0-9])[A-Za-z0-9+/_]{12,}")
 _GIVEN = re.compile(r"(?i)(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?$")
 
 

@@ -14,7 +14,7 @@ from rivulet.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rivulet.llm.jaccard import near_duplicate_classes
 from rivulet.llm.licences import licence_notices
 from rivulet.llm.packing import pack_documents
-from rivulet.llm.personal_data import personal_data, redact_documents
+from rivulet.llm.personal_data import personal_data, proposals, redact_documents
 from rivulet.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from rivulet.llm.sharding import hilbert_index, shard_documents
 from rivulet.llm.toxicity import toxicity_model, toxicity_scores
@@ -212,3 +212,11 @@ def test_rare_keys_are_found_among_many_addresses(spark):
     rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {r.doc_id for r in personal_data(rows, sample=1000).collect() if any(s.kind == "secret" for s in r.spans)}
     assert found == {*range(200, 300), *range(400, 420)}
+
+
+@pytest.mark.parametrize("size", [12, 201, 342, 100_000])
+def test_keys_of_any_length_are_proposed(size):
+    # A made-up key.
+    key = ("abcdefgh1J" * size)[:size]
+    spans = proposals(f"token = {key};")[1]
+    assert [s[:4] for s in spans] == [("secret", 8, 8 + size, 1)]
