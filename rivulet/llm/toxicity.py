@@ -1,11 +1,11 @@
 """Toxicity scores for texts whose insults may be disguised.
 
-Words written with look-alike digits and signs, stretched letters or letters
-set apart are decoded first: each such word is a lattice of the characters it
-may stand for, and a Viterbi search picks the spelling that a character
-language model of the whole corpus finds most likely.  The restored text is
-then scored by the word and word-beginning features that labelled texts show
-to go with toxicity.
+Words written with look-alike digits and signs, doubled or stretched letters or
+letters set apart are decoded first: each such word is a lattice of the
+characters it may stand for, and a Viterbi search picks the spelling that a
+character language model of the whole corpus finds most likely.  The text and
+these spellings are then scored by the word and word-beginning features that
+labelled texts show to go with toxicity.
 """
 
 from __future__ import annotations
@@ -38,18 +38,23 @@ CAUTION = 1.5
 STEPS = 64
 STEP = 0.25
 
-_LETTERS = np.zeros(256, bool)
-_LETTERS[[*range(65, 91), *range(97, 123)]] = True
-_SIGNS = np.zeros(256, bool)
-_SIGNS[[ord(c) for c in LOOK_ALIKES]] = True
 _GAPS = np.ones(256, bool)
 _GAPS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _CODES = np.zeros(256, np.int64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:([ .*_-])[^\W_](?:\1[^\W_]){2,})(?![^\W_])")
-_WORD = re.compile(r"[A-Za-z0-9@$!|+]*[A-Za-z][A-Za-z0-9@$!|+]*")
-_DISGUISED = re.compile(r"[A-Za-z][0-9@$!|+]+[A-Za-z]|^[0-9@$!|+]{1,2}[A-Za-z]{2}|([A-Za-z])\1\1")
+_WORD = re.compile(r"[\w@$!|+]+")
+_DISGUISED = re.compile(r"[a-z][0-9@$!|+]+[a-z]|^[0-9@$!|+]{1,2}[a-z]{2}|([a-z])\1\1")
+
+# Letters that are words of their own next to a word set apart, and the cost of a
+# word boundary: contexts of two letters alone make boundaries look too likely.
+ALONE = frozenset("aeiouy")
+BOUNDARY = 1.5
+
+# Words whose spelling a task remembers, and the longest of them.
+REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 64
 
 
 def letter_model(docs: DataFrame, text: str) -> np.ndarray:
@@ -72,53 +77,68 @@ def letter_model(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def decode(word: str, model: np.ndarray) -> str:
-    """The most likely spelling of a disguised word: Viterbi search with the last two letters as state."""
-    paths = {(0, 0): (0.0, "")}
-    for char, run in groupby(word.lower()):
-        n = len(list(run))
-        letters = LOOK_ALIKES.get(char, char)
-        options = [letter * k for letter in letters for k in ({min(n, 2), 1} if n > 2 or char in LOOK_ALIKES else {n})]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+def decode(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The most likely spelling of a disguised word: Viterbi search with the last two letters as state.
+
+    Repeated letters may stand for one.  Letters that were ``spaced`` may be several words.
+    """
+    runs = [(char, len(list(run))) for char, run in groupby(word.lower())]
+    paths = {(0, 0): (0.0, None)}
+    for k, (char, n) in enumerate(runs):
+        options = [letter * size for letter in LOOK_ALIKES.get(char, char) for size in {min(n, 2), 1}]
+        if spaced:
+            options += [" ".join(option) for option in options if len(option) == 2]
+            options += [" " + option for option in options] if k else []
+        if char == "!" and k == len(runs) - 1:
+            options.append("")
+        step: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, before) in paths.items():
             for option in options:
-                x, y, total = a, b, score
+                x, y, total = a, b, score - BOUNDARY * option.count(" ")
                 for letter in option:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
                     total += model[x, y, code]
                     x, y = y, code
                 if total > step.get((x, y), (-np.inf,))[0]:
-                    step[x, y] = total, text + option
+                    step[x, y] = total, (before, option)
         paths = step
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
-
-
-def restore(text: str, model: np.ndarray) -> str:
-    """``text`` with disguised words in plain spelling."""
-    text = _SPACED.sub(lambda m: decode(m[0].replace(m[1], ""), model), text)
-    return _WORD.sub(lambda m: decode(m[0], model) if _DISGUISED.search(m[0]) else m[0], text)
-
-
-def _restored(texts: pa.Array, model: np.ndarray) -> pa.Array:
-    """The texts, restored where they hold a disguise; the others are not touched."""
-    raw, offsets = text_buffer(texts)
-    if len(raw) < 8:
-        return texts
-    letter, sign = _LETTERS[raw], _SIGNS[raw]
-    marks = np.zeros(len(raw), bool)
-    marks[:-1] |= sign[:-1] & letter[1:]
-    marks[:-2] |= letter[:-2] & (raw[:-2] == raw[1:-1]) & (raw[:-2] == raw[2:])
-    alone = ~_GAPS[raw]
-    alone[1:] &= _GAPS[raw[:-1]]
-    alone[:-1] &= _GAPS[raw[1:]]
-    marks[:-6] |= alone[:-6] & alone[2:-4] & alone[4:-2] & alone[6:]
-    found = np.unique(np.searchsorted(offsets, np.flatnonzero(marks), "right") - 1)
-    if not len(found):
-        return texts
-    values = texts.to_pylist()
-    for k in found:
-        values[k] = restore(values[k], model)
-    return pa.array(values, texts.type)
+    _, best = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])
+    parts = []
+    while best:
+        best, option = best
+        parts.append(option)
+    return "".join(reversed(parts))
+
+
+def decode_spaced(letters: str, model: np.ndarray) -> str:
+    """The spellings of letters set apart: as likely words, as one word, and as one word next to one-letter words."""
+    parts = {letters[a:b] for a in (0, letters[0] in ALONE) for b in (len(letters), len(letters) - (letters[-1] in ALONE))}
+    return " ".join([decode(letters, model, spaced=True), *(decode(part, model) for part in sorted(parts))])
+
+
+def restore(text: str, model: np.ndarray, seen: dict[str, str]) -> str:
+    """``text``, followed by the plain spellings of its disguised words; ``seen`` remembers them."""
+    lower, added = text.lower(), []
+    spaced = {m[0]: m[1] for m in _SPACED.finditer(lower)}
+    for word in dict.fromkeys([*_WORD.findall(lower), *spaced]):
+        plain = seen.get(word)
+        if plain is None:
+            if word in spaced:
+                plain = decode_spaced(word.replace(spaced[word], ""), model)
+            else:
+                plain = decode(word, model) if _DISGUISED.search(word) else ""
+            plain = "" if plain == word else plain
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(seen) >= REMEMBERED:
+                    seen.clear()
+                seen[word] = plain
+        if plain:
+            added.append(plain)
+    return " ".join([text, *added])
+
+
+def _restored(texts: pa.Array, model: np.ndarray, seen: dict[str, str]) -> pa.Array:
+    return pa.array([restore(t or "", model, seen) for t in texts.to_pylist()], pa.large_string())
 
 
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -166,9 +186,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = saved(known.select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, CELLS + 1), np.int64)
+        found, seen = np.zeros((2, CELLS + 1), np.int64), {}
         for part in _parts(batches):
-            for cells, toxic in zip(_features(_restored(part.column(0), letters)), part.column(1).to_pylist(), strict=True):
+            for cells, toxic in zip(_features(_restored(part.column(0), letters, seen)), part.column(1).to_pylist(), strict=True):
                 found[toxic, cells] += 1
                 found[toxic, CELLS] += 1
         cells = np.flatnonzero(found.any(axis=0))
@@ -184,9 +204,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each labelled text by the features of all others."""
         clean, toxic = shared.value
-        found = np.zeros((2, STEPS), np.int64)
+        found, seen = np.zeros((2, STEPS), np.int64), {}
         for part in _parts(batches):
-            for cells, own in zip(_features(_restored(part.column(0), letters)), part.column(1).to_pylist(), strict=True):
+            for cells, own in zip(_features(_restored(part.column(0), letters, seen)), part.column(1).to_pylist(), strict=True):
                 found[own, _step_of(_weights(toxic[cells] - own, clean[cells] - (1 - own), totals))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(STEPS)), *map(pa.array, found)], ["step", "clean", "toxic"])
 
@@ -216,8 +236,9 @@ def toxicity_scores(docs: DataFrame, model: dict[str, np.ndarray], doc_id: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, weights, scores = (shared.value[k] for k in ("letters", "weights", "scores"))
+        seen: dict[str, str] = {}
         for part in _parts(batches):
-            steps = [_step_of(weights[cells]) for cells in _features(_restored(part.column(1), letters))]
+            steps = [_step_of(weights[cells]) for cells in _features(_restored(part.column(1), letters, seen))]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores[steps])], ["doc", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
