@@ -45,7 +45,7 @@ _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:([ .*_-])[^\W_](?:\1[^\W_]){2,})(?![^\W_])")
 _WORD = re.compile(r"[\w@$!|+]+")
-_DISGUISED = re.compile(r"[a-z][0-9@$!|+]+[a-z]|^[0-9@$!|+]{1,2}[a-z]{2}|([a-z])\1\1")
+_DISGUISED = re.compile(r"[a-z][0-9@$!|+]|[0-9@$!|+][a-z]|([a-z])\1")
 
 # Letters that are words of their own next to a word set apart, and the cost of a
 # word boundary: contexts of two letters alone make boundaries look too likely.

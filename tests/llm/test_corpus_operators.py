@@ -161,10 +161,10 @@ def test_toxicity_finds_disguised_words_of_unseen_texts(spark, empty):
     known = spark.createDataFrame([(k, make(k % 4 == 0), int(k % 4 == 0)) for k in range(400)], "doc_id long, text string, toxic int")
     model = toxicity_model(known.drop("toxic"), known.drop("text"))
     tests = ["you Grumblefoot", "g r u m b l e f o o t", "grumbl3f00t", "gruuuumblefoot", "quiet garden", None, "", "a a a a 12 !!"]
-    tests += ["you are a g r u m b l e f o o t", "I g r u m b l e f o o t"]
+    tests += ["you are a g r u m b l e f o o t", "I g r u m b l e f o o t", "9rum813f007", "ggrruummbblleeffoott", "grummblefoot"]
     rows = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity_scores(rows, model).collect()}
-    assert [scores[k] >= 0.5 for k in range(len(tests))] == [True] * 4 + [False] * 4 + [True] * 2
+    assert [scores[k] >= 0.5 for k in range(len(tests))] == [True] * 4 + [False] * 4 + [True] * 5
     assert toxicity_scores(empty, model).count() == 0
 
 
