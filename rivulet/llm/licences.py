@@ -1,6 +1,6 @@
 """Licence notices in documents, found by how well known notices compress them.
 
-A line that may hold a notice is compressed alone and with each template as
+The surroundings of each word that hints at a notice are compressed alone and with each template as
 the compressor's dictionary.  The template that saves most is the candidate,
 and its wording decides: the words of the notice that are missing or differ
 are reported, and must be few.  Version numbers must match exactly.
@@ -33,12 +33,12 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
 }
 
-# Words that every notice has one of, largest share of a template's words that may differ, characters of a block.
+# Words that every notice has one of, largest share of a template's words that may differ, characters around a hint.
 HINT = re.compile(r"licen[cs]e|public domain", re.IGNORECASE)
 DIFFERENT = 0.25
 BLOCK = 400
 
-_WORDS = re.compile(r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]")
+_WORDS = re.compile(r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9]|[A-Za-z0-9]")
 
 
 def words_of(text: str) -> list[str]:
@@ -57,13 +57,21 @@ class Templates:
             for name, text in raw.items()
         }
 
-    def match(self, block: str) -> tuple[str, int, int] | None:
-        """The notice in ``block``: its template, bytes saved and words that differ."""
-        words = words_of(block)
+    def first(self, block: str) -> tuple[int, int, str, int, int] | None:
+        """The first notice in ``block``: its start and end, template, bytes saved and words that differ."""
+        found = None
+        while HINT.search(block) and (earlier := self.match(block)):
+            found, block = earlier, block[: earlier[0]]
+        return found
+
+    def match(self, block: str) -> tuple[int, int, str, int, int] | None:
+        """The notice in ``block`` with the fewest words that differ or come between."""
+        places = list(_WORDS.finditer(block))
+        words = [m[0].lower() for m in places]
         content = " ".join(words).encode()
         alone = len(self.plain.compress(content))
         saved = sorted(((alone - len(c.compress(content)), name) for name, c in self.given.items()), key=lambda s: (-s[0], s[1]))
-        best = None
+        best, least = None, None
         for gain, name in saved:
             if gain <= 0:
                 break
@@ -72,8 +80,11 @@ class Templates:
             kept = {k for m in same for k in range(m.a, m.a + m.size)}
             missing = [w for k, w in enumerate(wanted) if k not in kept]
             decisive = any(any(c.isdigit() for c in w) or w.startswith("by") for w in missing)
-            if not decisive and len(missing) <= DIFFERENT * len(wanted) and (best is None or len(missing) < best[2]):
-                best = name, gain, len(missing)
+            if not decisive and len(missing) <= DIFFERENT * len(wanted):
+                first, last = same[0].b, same[-2].b + same[-2].size
+                cost = len(missing) + last - first - len(kept)
+                if best is None or cost < least:
+                    best, least = (places[first].start(), places[last - 1].end(), name, gain, len(missing)), cost
         return best
 
 
@@ -81,10 +92,9 @@ def licence_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Every licence notice in ``docs``.
 
     Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive) of the
-    block that holds it, ``licence``, ``bytes_saved`` by its template and
-    ``words_different``.  Blocks are lines; of a longer line, the surroundings
-    of each hint.  Null and empty texts have no notices.  Other columns are
-    ignored.
+    notice, ``licence``, ``bytes_saved`` by its template and
+    ``words_different``.  A notice may run over line breaks.  Null and empty
+    texts have no notices.  Other columns are ignored.
     """
     chosen = dict(templates or TEMPLATES)
 
@@ -97,16 +107,15 @@ def licence_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 for hint in HINT.finditer(body):
                     if hint.start() < done:
                         continue
-                    start = max(body.rfind("\n", 0, hint.start()) + 1, hint.start() - BLOCK // 2, done)
-                    end = body.find("\n", hint.end())
-                    end = done = min(end if end >= 0 else len(body), hint.end() + BLOCK // 2)
-                    block = body[start:end]
+                    start = max(hint.start() - BLOCK // 2, done)
+                    block = body[start : hint.end() + BLOCK // 2]
                     if block not in seen:
                         if len(seen) > 100_000:
                             seen.clear()
-                        seen[block] = known.match(block)
+                        seen[block] = known.first(block)
                     if match := seen[block]:
-                        found.append((at, start, end, *match))
+                        done = start + match[1]
+                        found.append((at, start + match[0], done, *match[2:]))
             columns = list(zip(*found, strict=True)) or [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64())
             ids = batch.column(0).take(pa.array(columns[0], pa.int64()))

@@ -192,6 +192,15 @@ def test_licence_notices(spark):
     assert lines[0][rows[0].start : rows[0].end].startswith("Licensed")
 
 
+def test_every_licence_notice_of_a_text_is_found(spark):
+    apache, mit = "Licensed under the Apache License, Version 2.0", "Released under the MIT License"
+    lines = [f"{apache}. {mit}. {apache}.", f"A licence {'x ' * 90}{apache} and more", apache.replace(", ", ",\n"), f"{mit}\n{apache}"]
+    rows = licence_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    got = [[(r.licence, lines[k][r.start : r.end]) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == k] for k in range(4)]
+    a, m = ("Apache-2.0", apache), ("MIT", mit)
+    assert got == [[a, m, a], [a], [("Apache-2.0", lines[2])], [m, a]]
+
+
 def test_personal_data_and_redaction(spark, docs, empty):
     # Invented addresses and numbers.
     lines = ["Mail a.b@ex-1.example.org, call +1 (555) 010-9999.", "10.0.0.1 and 10.0.0.999", "4111 1111 1111 1111 4111111111111112", None, "", "@ a@b +1"]
