@@ -19,6 +19,8 @@ from rivulet.llm.personal_data import KINDS, personal_data
 from rivulet.llm.pieces import encode_pieces
 from rivulet.llm.sharding import shard_documents
 from rivulet.llm.toxicity import toxicity_model, toxicity_scores
+from rivulet.llm.url_rules import ALLOW, BLOCK, url_verdicts
+from rivulet.llm.vector_codes import vector_codes
 from rivulet.llm.vectors import near_duplicate_vectors
 from rivulet.llm.warc import archived_records, read_warc, write_warc
 from rivulet.session import fresh_dir
@@ -28,6 +30,9 @@ SHARDS = 40
 SHINGLE_WORDS = 4
 LINK_PERCENT = 85
 
+# Host, path and verdict of each rule on the web pages.
+URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment names."""
@@ -103,3 +108,14 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return encode_pieces(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each web page's address is blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_verdicts(read_table(spark, base_dir, "pages"), rules)
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors."""
+    return vector_codes(read_table(spark, base_dir, "embeddings"))
