@@ -121,24 +121,25 @@ def neighbours(words: DataFrame) -> DataFrame:
 
         edit = lambda replaced: F.struct(F.lit(replaced).alias("replaced"), (F.col("position") + int(replaced)).alias("after"))
         starts = paths.select("way", "text", "n", F.inline(F.filter("path", lambda s: s["position"] >= half(length))))
-        starts = starts.select("way", "text", "n", "node", _letters("position").alias("own"), F.inline(F.array(edit(True), edit(False))))
+        starts = starts.select("way", "text", "n", "node", F.col("position").alias("edit"), _letters("position").alias("own"), F.inline(F.array(edit(True), edit(False))))
         starts = starts.where("own != '' or not replaced").withColumn("letter", _letters("after"))
         first = F.substring("label", 1, 1)
         # Of two words that differ by a replaced letter, the one with the smaller letter finds the other.
         parts = F.when(F.col("replaced"), first > F.col("own")).otherwise(first != F.col("own"))
         moved = starts.join(skips, ["node", "letter"]).where(parts & (_letters("after", size - 1) == tail))
-        states = keep(moved.select("way", "text", "n", (F.col("after") + size - 1).alias("position"), F.col("child").alias("node")), "states")
+        states = keep(moved.select("way", "text", "n", "edit", (F.col("after") + size - 1).alias("position"), F.col("child").alias("node")), "states")
         ended = [states.where(F.col("position") == length)]
         edges = edges.withColumn("letter", first)
         while not (going := states.where(F.col("position") < length)).isEmpty():
             followed = going.withColumn("letter", _letters("position")).join(edges, ["node", "letter"]).where(_letters("position", size) == F.col("label"))
-            states = keep(followed.select("way", "text", "n", (F.col("position") + size).alias("position"), F.col("child").alias("node")), "states")
+            states = keep(followed.select("way", "text", "n", "edit", (F.col("position") + size).alias("position"), F.col("child").alias("node")), "states")
             ended.append(states.where(F.col("position") == length))
 
         ends = paths.select(F.element_at("path", -1)["node"].alias("node"), F.col("text").alias("near"), F.col("n").alias("near_n"))
         found = reduce(DataFrame.union, ended).join(ends, "node")
-        # Prefixes whose numbers clash could only add pairs, which the distance rules out.
-        found = found.where(F.levenshtein("text", "near", 1) == 1)
+        # Prefixes whose numbers clash could only add pairs, which have other letters before or after the edit.
+        same = F.expr("left(near, edit) = left(text, edit) and substring(near, edit + 2) = substring(text, edit + 2 + char_length(text) - char_length(near))")
+        found = found.where(same)
         read = lambda c: F.when(F.col("way") == 0, F.col(c)).otherwise(F.reverse(c))
         found = found.select("way", read("text").alias("word"), "n", read("near").alias("near"), "near_n")
         # Reading backwards, an edit inside repeated letters can be met that reading forwards finds too.

@@ -91,7 +91,7 @@ def test_vectors_of_other_lengths_have_their_own_codebooks(spark):
 
 
 def edits(word, known):
-    letters = set("".join(known))
+    letters = "abéxlonely"
     cuts = [(word[:k], word[k:]) for k in range(len(word) + 1)]
     made = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters} | {a + c + b[1:] for a, b in cuts if b for c in letters}
     return (made & known) - {word}
