@@ -36,7 +36,7 @@ FREQUENT = 1 << 21
 # Sets of each index list that all others of the list are compared with first.
 LEADS = 4
 
-# Shingles in common beyond the least, below which a comparison of cut hashes is repeated with whole ones.
+# Shingles that cut hashes may add to what two small sets have in common.
 NARROW = 3
 
 # Texts hashed at a time within an Arrow batch.
@@ -160,8 +160,14 @@ def _alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(judge, pairs.select("a", "b").schema)
 
 
+def false_matches(shingles: int) -> float:
+    """More equal pairs than chance makes among so many shingles once their hashes are cut to 32 bits."""
+    usual = shingles**2 / 2**33
+    return NARROW + 2 * usual + 12 * usual**0.5
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int, kind: type) -> DataFrame:
-    """The pairs whose sets overlap enough, with ``spare``, the shingles they have in common beyond the least.
+    """The pairs whose sets overlap enough, and whether that is ``sure``: by more shingles than cut hashes could have added.
 
     ``kind`` is the number type that shingle hashes are cut to for the
     comparison; a shorter one moves fewer bytes.
@@ -175,14 +181,15 @@ def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            spare = []
+            spare, sure = [], []
             for x, y in zip(part.column(2), part.column(3), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 spare.append(common - -(-percent * len(both) // (100 + percent)))
-            columns = [*part.select([0, 1]).columns, pa.array(spare, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "spare"]).filter(pa.array([s >= 0 for s in spare], pa.bool_()))
+                sure.append(kind is np.uint64 or spare[-1] >= false_matches(len(both)))
+            columns = [*part.select([0, 1]).columns, pa.array(sure, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "sure"]).filter(pa.array([s >= 0 for s in spare], pa.bool_()))
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     with passing(docs.sparkSession) as keep:
@@ -192,18 +199,18 @@ def _compared(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words:
         sets = keep(chosen.mapInArrow(full, f"doc {id_type}, shingles binary"), "sets")
         side = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"{c}_set"))
         found = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_set", "b_set")
-        return saved(found.mapInArrow(compare, f"a {id_type}, b {id_type}, spare long"), "compared")
+        return saved(found.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean"), "compared")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets overlap enough.
 
     Half of each hash decides first.  It can only make sets look more alike,
-    by a shingle or two, so pairs that pass that narrowly are compared again.
+    so pairs that pass too narrowly for their size are compared again.
     """
     likely = _compared(pairs, docs, doc_id, text, words, percent, np.uint32)
-    narrow = _compared(likely.where(F.col("spare") < NARROW).select("a", "b"), docs, doc_id, text, words, percent, np.uint64)
-    return likely.where(F.col("spare") >= NARROW).select("a", "b").union(narrow.select("a", "b"))
+    narrow = _compared(likely.where("not sure").select("a", "b"), docs, doc_id, text, words, percent, np.uint64)
+    return likely.where("sure").select("a", "b").union(narrow.select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
