@@ -14,7 +14,8 @@ all spans of known nature.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -72,11 +73,40 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+class Taken:
+    """The stretches of a text that spans cover, in order and apart from each other."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def leaves(self, start: int, end: int) -> bool:
+        """Whether all of this stretch is still free."""
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Take a stretch that is still free."""
+        insort(self.starts, start)
+        insort(self.ends, end)
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def strict_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Strict finds as (kind, start, end), and the look-alikes that failed their tests."""
     found, failed = [("email", a, b) for a, b in _emails(text)], []
     tests = (
-        ("ip", _IP, lambda m: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.split("."))),
+        ("ip", _IP, lambda m: all(map(_is_byte, m.split(".")))),
         ("card", _CARD, lambda m: 16 <= len(d := _digits(m)) <= 19 and luhn(d)),
         ("phone", _PHONE, lambda m: 8 <= len(_digits(m)) <= 15),
     )
@@ -108,8 +138,7 @@ def proposals(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, in
     or 0 for spans whose nature is known, -1 for those to judge.
     """
     found, failed = strict_spans(text)
-    taken = sorted((a, b) for _, a, b in found)
-    free = lambda a, b: all(b <= x or y <= a for x, y in taken)
+    free = Taken((a, b) for _, a, b in found).leaves
     judged = [(k, a, b, 1) for k, a, b in found] + [(k, a, b, 0) for k, a, b in failed if free(a, b)]
     if "at" in text and ("[" in text or "(" in text):
         judged += [("email", m.start(), m.end(), -1) for m in _WRITTEN_OUT.finditer(text)]
@@ -193,12 +222,14 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
             spans = []
             for strict, judged in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 kept = [(s["kind"], s["start"], s["end"]) for s in strict]
+                taken = Taken((a, b) for _, a, b in kept)
                 open_spans = [s for s in judged if s["example"] < 0 or s["kind"] == "secret"]
                 if open_spans:
                     steps = _steps(trees, np.array([s["about"] for s in open_spans]), np.array([s["half"] for s in open_spans]))
                     ranked = sorted(zip(steps.tolist(), open_spans), key=lambda p: (-p[0], p[1]["start"]))
                     for step, s in ranked:
-                        if step >= limits[s["kind"]] and all(s["end"] <= a or b <= s["start"] for _, a, b in kept):
+                        if step >= limits[s["kind"]] and taken.leaves(s["start"], s["end"]):
+                            taken.add(s["start"], s["end"])
                             kept.append((s["kind"], s["start"], s["end"]))
                 spans.append(named(kept))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1).cast(arrow_spans), pa.array(spans, arrow_spans)], ["doc", "strict", "spans"])
@@ -218,11 +249,11 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 def redact_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind; ids must be unique."""
-    found = personal_data(docs, doc_id, text).where(F.size("spans") > 0).select(F.col(doc_id).alias("found_in"), F.col("spans").alias("found_spans"))
+    found = personal_data(docs, doc_id, text).where(F.size("spans") > 0).select(F.col(doc_id).alias("found_in"), "spans")
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else redact(t, [(x["kind"], x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans, strict=True)])
 
-    joined = docs.join(found, F.col(doc_id) == F.col("found_in"), "left")
-    return joined.withColumn(text, redacted(text, "found_spans")).select(*docs.columns)
+    joined = docs.select(F.struct("*").alias("doc")).join(found, F.col(f"doc.{doc_id}") == F.col("found_in"), "left")
+    return joined.select(F.col("doc").withField(text, redacted(f"doc.{text}", "spans")).alias("doc")).select("doc.*")
