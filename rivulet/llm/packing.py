@@ -36,8 +36,9 @@ GRAIN = 16
 GAP = 5e-3
 MOST_PATTERNS = 5000
 
-# Words whose ids a Python worker remembers.
-REMEMBERED = 1 << 20
+# Words whose ids a task remembers, and the bytes of the longest of them.
+REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 64
 
 
 def _byte_characters() -> list[str]:
@@ -51,7 +52,7 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of each word between white space.
 
     Most words of a corpus repeat, so the ids of the first ``REMEMBERED``
-    distinct ones are kept.  A new word of letters goes straight to the
+    distinct short ones are kept.  A new word of letters goes straight to the
     byte-pair model; one that ends in a full stop or comma is looked up in two
     parts; any other passes through the whole tokenizer.
     """
@@ -74,7 +75,7 @@ class WordIds(dict):
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
@@ -87,7 +88,7 @@ _TOKENIZERS: dict[str, WordIds] = {}
 
 
 def _tokenizer(path: str) -> WordIds:
-    """The worker's tokenizer, kept between tasks."""
+    """The worker's tokenizer, kept between tasks; a task clears the words it remembered."""
     if path not in _TOKENIZERS:
         _TOKENIZERS[path] = WordIds(path)
     return _TOKENIZERS[path]
@@ -101,7 +102,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, sequen
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = _tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        ids_of = _tokenizer(tokenizer)
+        try:
+            yield from pieces_of(batches, ids_of)
+        finally:
+            ids_of.clear()
+
+    def pieces_of(batches: Iterator[pa.RecordBatch], ids_of: WordIds) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
