@@ -9,11 +9,10 @@ shuffles, so such a key never lands in one task whole.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.batches import BATCH, final_watermark, is_late_row
+from rivulet.operators.batches import BATCH, final_watermark, interval, is_late_row
 from rivulet.operators.dedup import first_per_key
 from rivulet.operators.parsing import check_visit_lines, valid
 from rivulet.operators.windows import window_stats
@@ -61,15 +60,16 @@ def dedup_visits_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return on_time.select("uid", "word", "ts").distinct()
 
 
-def _remembered(visits: pd.DataFrame) -> pd.DataFrame:
-    """Of one uid's first visits per batch, those that come when the uid is not remembered."""
-    visits = visits.sort_values(BATCH)
-    keep, until = [], None
-    for ts, watermark in zip(visits["ts"], visits["watermark"], strict=True):
-        keep.append(until is None or (not pd.isna(watermark) and until <= watermark))
-        if keep[-1]:
-            until = ts + pd.Timedelta(DELAY)
-    return visits.loc[keep, ["line_id", "uid", "word", "ts"]]
+def _unremembered(visits: Column) -> Column:
+    """Of one uid's first visits per batch, in order, those that come when the uid is not remembered."""
+    nothing = F.struct(F.lit(None).cast("timestamp").alias("until"), F.filter(visits, lambda v: F.lit(False)).alias("kept"))
+
+    def step(state: Column, visit: Column) -> Column:
+        free = state["until"].isNull() | (state["until"] <= visit["watermark"])
+        kept = F.struct((visit["ts"] + interval(DELAY)).alias("until"), F.concat(state["kept"], F.array(visit)).alias("kept"))
+        return F.when(free, kept).otherwise(state)
+
+    return F.aggregate(visits, nothing, step, lambda state: state["kept"])
 
 
 def dedup_visits_within_watermark_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,8 +81,10 @@ def dedup_visits_within_watermark_fixed(spark: SparkSession, base_dir: str) -> D
     """
     on_time, _ = _on_time(spark, base_dir)
     first = F.min(F.struct("arrival_ts", "line_id", "word", "ts", "watermark")).alias("first")
-    firsts = on_time.groupBy("uid", BATCH).agg(first).select("uid", BATCH, "first.*")
-    return firsts.groupBy("uid").applyInPandas(_remembered, "line_id bigint, uid string, word string, ts timestamp")
+    firsts = on_time.groupBy("uid", BATCH).agg(first).select("uid", F.struct(BATCH, "first.line_id", "first.word", "first.ts", "first.watermark").alias("visit"))
+    visits = firsts.groupBy("uid").agg(F.sort_array(F.collect_list("visit")).alias("visits"))
+    kept = visits.select("uid", F.explode(_unremembered(F.col("visits"))).alias("visit"))
+    return kept.select("visit.line_id", "uid", "visit.word", "visit.ts")
 
 
 def dedup_visits_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,14 +14,15 @@ complete output into tables that survive restarts:
 
 Tables written by ``KeyedUpsert`` and ``Snapshots`` are folders of versions
 ``v=<batch id>``; ``read_latest`` reads the newest committed one.  A replayed
-batch whose version is committed is skipped.  Only a folder of the same batch
-that an interrupted attempt left incomplete is ever written over.  Each version
-is a full copy, which suits results bounded by a vocabulary or key set; a
-table format with MERGE support is the choice for larger keyed tables.
+batch whose version is committed is skipped.  A version of ``Snapshots`` is a
+full copy; one of ``KeyedUpsert`` holds only the key buckets that its batch
+changed and points to earlier versions for the rest.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 _COMMITTED = "_COMMITTED"
 
+# File of a keyed table's version that tells each bucket's folder, and the folders' partition column.
+_FOLDERS = "_FOLDERS"
+_BUCKET = "key_bucket"
+
+# Parts of a keyed table; a batch rewrites those that hold a key it changes.
+BUCKETS = 64
+
 
 def start(
     df: DataFrame,
@@ -92,13 +100,37 @@ def _mark_committed(spark: SparkSession, version_path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(p, _COMMITTED), True).close()
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def _bucket_folders(spark: SparkSession, version_path: str) -> dict[str, str] | None:
+    """Where each bucket of a keyed table's version lies, below the table; None for other tables."""
+    fs, p, jvm = _fs(spark, f"{version_path}/{_FOLDERS}")
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
+
+
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None if there is none."""
+    """The newest committed version of a versioned table, or None if there is none (or a keyed one is empty)."""
     versions = committed_versions(spark, path)
     if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/v={versions[-1]}")
+    folders = _bucket_folders(spark, f"{path}/v={versions[-1]}")
+    if folders is None:
+        return reader.parquet(f"{path}/v={versions[-1]}")
+    return reader.parquet(*[f"{path}/{folder}" for folder in sorted(folders.values())]) if folders else None
 
 
 class BatchFolders:
@@ -119,27 +151,53 @@ class BatchFolders:
 
 
 class KeyedUpsert:
-    """``foreachBatch`` writer merging each batch's rows into a table keyed by ``keys``."""
+    """``foreachBatch`` writer merging each batch's rows into a table keyed by ``keys``.
 
-    def __init__(self, path: str, keys: list[str]):
+    Keys are dealt to ``buckets`` by their hash.  A batch rewrites only the
+    buckets whose keys it changes; its version lists where every bucket lies,
+    so all others stay in the folders of earlier versions.  A folder that this
+    writer made is deleted once neither the newest version nor the one before
+    uses it.  The number of buckets is part of the table and must not change.
+    """
+
+    def __init__(self, path: str, keys: list[str], buckets: int = BUCKETS):
         self.path = path
         self.keys = keys
+        self.buckets = buckets
+        self.made: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_versions(spark, self.path):
+        versions = committed_versions(spark, self.path)
+        if versions and batch_id <= versions[-1]:
             return
-        earlier = [v for v in committed_versions(spark, self.path) if v < batch_id]
-        merged = batch
-        if earlier:
-            current = spark.read.schema(batch.schema).parquet(f"{self.path}/v={earlier[-1]}")
-            changed = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
-            # NULL is a key value here (records without a key form one group).
-            same = [current[k].eqNullSafe(changed[f"__k_{k}"]) for k in self.keys]
-            merged = current.join(changed, reduce(lambda a, b: a & b, same), "left_anti").unionByName(batch)
-        target = f"{self.path}/v={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        _mark_committed(spark, target)
+        before = _bucket_folders(spark, f"{self.path}/v={versions[-1]}") if versions else {}
+        bucket = lambda: F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        attempt = f"v={batch_id}/{uuid.uuid4().hex}"
+        batch = batch.persist()
+        try:
+            touched = [str(r[0]) for r in batch.select(bucket()).distinct().collect()]
+            merged = batch
+            if earlier := [f"{self.path}/{before[b]}" for b in touched if b in before]:
+                current = spark.read.schema(batch.schema).parquet(*earlier)
+                changed = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
+                # NULL is a key value here (records without a key form one group).
+                same = [current[k].eqNullSafe(changed[f"__k_{k}"]) for k in self.keys]
+                merged = current.join(changed, reduce(lambda a, b: a & b, same), "left_anti").unionByName(batch)
+            if touched:
+                merged.withColumn(_BUCKET, bucket()).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{attempt}")
+        finally:
+            batch.unpersist()
+        written = {b: f"{attempt}/{_BUCKET}={b}" for b in touched}
+        after = before | written
+        _write_text(spark, f"{self.path}/v={batch_id}/{_FOLDERS}", json.dumps(after))
+        _mark_committed(spark, f"{self.path}/v={batch_id}")
+        self.made += written.values()
+        used = {*before.values(), *after.values()}
+        for folder in [f for f in self.made if f not in used]:
+            fs, p, _ = _fs(spark, f"{self.path}/{folder}")
+            fs.delete(p, True)
+            self.made.remove(folder)
 
 
 class Snapshots:
