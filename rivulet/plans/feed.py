@@ -19,7 +19,6 @@ from rivulet.plans.common import stored_marks, with_marks
 from rivulet.session import stored, use_utc
 from rivulet.sources.kafka import WORD_FEED_TOPIC
 from rivulet.sources.tables import read_table
-from rivulet.streaming import recorded
 
 
 def records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -35,36 +34,12 @@ def feed_tokens(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("ti
     return tokenize(recs, "text", "nonword", keep=keep, pos=None)
 
 
-def kafka_record_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record with key and value as text, with topic, partition, offset and time.
-
-    Runs the streaming job over the recording to its end (``recorded.record_view_stream``).
-    """
-    return recorded.record_view_stream(spark, base_dir)
-
-
 def nonword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per token of every record value, with its position; NULL values give none."""
     recs = records(spark, base_dir).select("topic", "partition", "offset", message_text("value").alias("text"))
     return tokenize(recs, "text", "nonword", keep=("topic", "partition", "offset"))
 
 
-def kafka_word_count_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total occurrences of each token in the word feed (the last count a running job emits).
-
-    Runs the streaming job over the recording to its end (``recorded.token_count_update``).
-    """
-    return recorded.token_count_update(spark, base_dir)
-
-
-def kafka_messages_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of the word feed per record key (NULL keys form one group).
-
-    Runs the streaming job over the recording to its end (``recorded.messages_per_key``).
-    """
-    return recorded.messages_per_key(spark, base_dir)
-
-
 def kafka_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tokens of the word feed per minute of record time, with their exact number."""
     return window_vocabulary(feed_tokens(spark, base_dir), "timestamp", "token", "1 minute", exact=True)

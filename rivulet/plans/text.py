@@ -37,34 +37,10 @@ def space_split_tokens_with_time(spark: SparkSession, base_dir: str) -> DataFram
     return words.select("line_id", "pos", "word", F.col("arrival_ts").alias("timestamp"))
 
 
-def word_count_complete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every space-separated piece over all lines (empty pieces are words too).
-
-    Runs the streaming job over the recording to its end (``recorded.word_count_complete``).
-    """
-    return recorded.word_count_complete(spark, base_dir)
-
-
 def _arrival_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokenize(text_lines(spark, base_dir), "value", "space", keep=("arrival_ts",), token="word", pos=None)
 
 
-def arrival_minute_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct words per minute of arrival time and an estimate of their number.
-
-    Runs the streaming job over the recording to its end (``recorded.arrival_minute_vocabulary``).
-    """
-    return recorded.arrival_minute_vocabulary(spark, base_dir)
-
-
-def arrival_minute_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count of each word per minute of arrival time, sorted by window.
-
-    Runs the streaming job over the recording to its end (``recorded.arrival_minute_word_counts``).
-    """
-    return recorded.arrival_minute_word_counts(spark, base_dir)
-
-
 def sentence_time_lines_to_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """``'w1 w2 w3,time'`` lines to one timed row per word.
 

@@ -18,7 +18,6 @@ from rivulet.operators.parsing import check_word_lines, rejected, valid
 from rivulet.operators.windows import distinct_sketch, window_counts, with_window_end
 from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
 from rivulet.session import stored
-from rivulet.streaming import recorded
 
 MINUTE = "1 minute"
 
@@ -46,14 +45,6 @@ def zone_formatted_event_times(spark: SparkSession, base_dir: str, zone: str = D
     return rows.select("line_id", "event_time", format_in_zone("event_time", zone).alias("event_time_local"))
 
 
-def event_window_pv_uv_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Views and estimated distinct words per 2-minute event-time window, no watermark, sorted.
-
-    Runs the streaming job over the recording to its end (``recorded.event_window_pv_uv_sorted``).
-    """
-    return recorded.event_window_pv_uv_sorted(spark, base_dir)
-
-
 def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of each word in 10-minute windows sliding every 5 minutes, no watermark."""
     return window_counts(word_rows(spark, base_dir), "event_time", ["word"], "10 minutes", "5 minutes")

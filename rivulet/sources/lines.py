@@ -17,13 +17,15 @@ def read_lines(
     spark: SparkSession,
     source: str = "text",
     path: str | None = None,
-    host: str = "localhost",
-    port: int = 9999,
+    host: str | None = None,
+    port: int | None = None,
     arrival_time: bool = False,
     **options: str,
 ) -> DataFrame:
     """Stream of text lines from ``source`` ``"text"`` (a folder) or ``"socket"``."""
     if source == "socket":
+        if host is None or port is None:
+            raise ValueError("a socket line source needs a host and a port")
         reader = spark.readStream.format("socket").option("host", host).option("port", port)
         if arrival_time:
             reader = reader.option("includeTimestamp", True)

@@ -100,7 +100,8 @@ def _mark_committed(spark: SparkSession, version_path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(p, _COMMITTED), True).close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, on any file system that Spark knows."""
     fs, p, _ = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -190,7 +191,7 @@ class KeyedUpsert:
             batch.unpersist()
         written = {b: f"{attempt}/{_BUCKET}={b}" for b in touched}
         after = before | written
-        _write_text(spark, f"{self.path}/v={batch_id}/{_FOLDERS}", json.dumps(after))
+        write_text(spark, f"{self.path}/v={batch_id}/{_FOLDERS}", json.dumps(after))
         _mark_committed(spark, f"{self.path}/v={batch_id}")
         self.made += written.values()
         used = {*before.values(), *after.values()}

@@ -347,9 +347,9 @@ def test_parse_lines_error_handling(spark):
     from rivulet.operators.parsing import parse_lines
     from rivulet.sources.tables import static_table
 
-    df = static_table(spark, [("tom,12",), ("tom, 12",), ("jerry,10,extra",)], "value string")
-    assert [r.age for r in parse_lines(df, "age_pair").collect()] == [12, 10]
-    assert [r.age for r in parse_lines(df, "age_pair", on_error="null").collect()] == [12, None, 10]
+    df = static_table(spark, [("mira,37",), ("mira, 37",), ("oskar,64,extra",)], "value string")
+    assert [r.age for r in parse_lines(df, "age_pair").collect()] == [37, 64]
+    assert [r.age for r in parse_lines(df, "age_pair", on_error="null").collect()] == [37, None, 64]
     with pytest.raises(PySparkException):
         parse_lines(df, "age_pair", on_error="fail").collect()
 
