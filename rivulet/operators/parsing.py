@@ -105,20 +105,22 @@ def check_profile_lines(df: DataFrame, value: str = "value", time_col: str = "ts
     return _finish(out, reason)
 
 
-def check_age_lines(df: DataFrame, value: str = "value", time_col: str | None = "ts2") -> DataFrame:
+def check_age_lines(df: DataFrame, value: str = "value", time_col: str | None = "ts2", needs_time: bool = True) -> DataFrame:
     """Add ``name``, ``age`` (and the time column) and ``reason`` for age lines.
 
     With ``time_col=None`` the line needs only ``name,age``; further fields are
-    ignored.
+    ignored.  Without ``needs_time`` it needs no more either, but a time is read
+    where there is one.
     """
+    needs_time = needs_time and time_col is not None
     out = _time_text(_with_fields(df, value), 2)
     cols = {"name": _field(0), "age": parse_int_text(_field(1))}
     if time_col is not None:
         cols[time_col] = parse_event_time(F.col(_TIME_TEXT))
     out = evaluate_once(out, **cols)
-    min_fields = 2 if time_col is None else 3
+    min_fields = 3 if needs_time else 2
     reason = F.when(_n_fields() < min_fields, F.lit(FIELD_COUNT)).when(F.col("age").isNull(), F.lit(BAD_AGE))
-    if time_col is not None:
+    if needs_time:
         reason = reason.when(F.col(time_col).isNull(), F.lit(BAD_TIME))
     return _finish(out, reason)
 

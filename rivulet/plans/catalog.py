@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rivulet.plans import events, feed, people, resume, text, values, visitors, visits, words
-from rivulet.streaming import recorded
+from rivulet.streaming import landing, recorded
 
 JOBS = {
     "parse_word_lines": words.parse_word_lines,
@@ -67,4 +67,11 @@ JOBS = {
     "kafka_late_record_counts": feed.kafka_late_record_counts,
     "feed_quality_by_hour": recorded.feed_quality_by_hour,
     "stream_job_events": events.stream_job_events,
+    "landed_feed_tables": landing.landed_feed_tables,
+    "minute_results_changelog": recorded.minute_results_changelog,
+    "age_lines_with_sex_at_the_time": people.age_lines_with_sex_at_the_time,
+    "latest_message_per_key": recorded.latest_message_per_key,
+    "feed_outages_by_hour": events.feed_outages_by_hour,
+    "unknown_name_repairs": people.unknown_name_repairs,
+    "next_word_of_visitors": visitors.next_word_of_visitors,
 }

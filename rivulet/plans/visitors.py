@@ -1,6 +1,6 @@
-"""How visitors behave over time: sessions, and who comes back on later days.
+"""How visitors behave over time: sessions, who comes back on later days, and which word follows which.
 
-Both jobs count every valid visit line, however late.  A visitor with very many
+All jobs count every valid visit line, however late.  A visitor with very many
 visits is first reduced to a row per half hour or day, so no task ever holds
 all visits of one visitor.
 """
@@ -47,3 +47,21 @@ def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     seen = cohorts.groupBy("cohort_day", "day").agg(F.count("*").alias("visitors"))
     first_day = F.when(F.col("day") == F.col("cohort_day"), F.col("visitors"))
     return seen.withColumn("cohort_size", F.max(first_day).over(Window.partitionBy("cohort_day")))
+
+
+def next_word_of_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each word, the words that follow it in visitors' histories: steps, visitors and share of its steps.
+
+    Steps are first taken within half-hour slots; then each slot's last visit
+    steps to the first one of the visitor's next slot.
+    """
+    visits = stored(visit_rows(spark, base_dir).select("uid", F.window("ts", SESSION_GAP).start.alias("slot"), "ts", "word").distinct())
+    within = visits.withColumn("next_word", F.lead("word").over(Window.partitionBy("uid", "slot").orderBy("ts", "word")))
+    visit = F.struct("ts", "word")
+    slots = visits.groupBy("uid", "slot").agg(F.min(visit).alias("first"), F.max(visit).alias("last"))
+    across = slots.select("uid", F.col("last.word").alias("word"), F.lead("first.word").over(Window.partitionBy("uid").orderBy("slot")).alias("next_word"))
+
+    steps = within.select("uid", "word", "next_word").unionByName(across).where("next_word is not null")
+    per_visitor = steps.groupBy("word", "next_word", "uid").agg(F.count("*").alias("n"))
+    pairs = per_visitor.groupBy("word", "next_word").agg(F.sum("n").alias("steps"), F.count("*").alias("visitors"))
+    return pairs.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("word")))

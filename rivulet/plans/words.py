@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from rivulet.functions.times import DEFAULT_DISPLAY_ZONE, format_in_zone
 from rivulet.operators.batches import BATCH, batch_maxima, final_watermark, is_late_row, is_late_window
 from rivulet.operators.dedup import first_per_key
+from rivulet.operators.joins import latest_before
 from rivulet.operators.parsing import check_word_lines, rejected, valid
 from rivulet.operators.windows import distinct_sketch, window_counts, with_window_end
 from rivulet.plans.common import DELAY, lines, single_stream_marks, stored_marks, with_marks
-from rivulet.session import stored
+from rivulet.session import checked_broadcast, stored
 
 MINUTE = "1 minute"
 
@@ -201,6 +202,32 @@ def finished_minute_corrections(spark: SparkSession, base_dir: str) -> DataFrame
     return minutes.where("pv > published_pv")
 
 
+def minute_results_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each minute's views and distinct words, as batches make them known.
+
+    A minute has its first version once the watermark passes its end, and a new
+    one after each later batch with lines of that minute.
+    """
+    partials, marks = _minute_partials(spark, base_dir, ["word"], sketch=False)
+    partials = partials.drop("watermark")
+    # The batch that closes a minute is the last one that began with the watermark before the minute's end.
+    ends = partials.select("window_end").distinct().withColumn("just_before", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    since = F.coalesce("watermark", F.lit("0001-01-01").cast("timestamp")).alias("since")
+    steps = marks.select(since, F.col(BATCH).alias("closing"), "watermark_after")
+    closed = latest_before(ends, steps, [], "just_before", "since", ties=("closing",), bucket_seconds=86_400)
+    closed = closed.where(F.col("watermark_after") >= F.col("window_end")).select("window_end", "closing")
+
+    known = partials.join(checked_broadcast(closed), "window_end").withColumn(BATCH, F.greatest(BATCH, "closing"))
+    words = known.groupBy("window_start", "word", BATCH).agg(F.sum("rows").alias("rows"))
+    first = F.row_number().over(Window.partitionBy("window_start", "word").orderBy(BATCH)) == 1
+    added = words.withColumn("new", first.cast("bigint")).groupBy("window_start", BATCH).agg(F.sum("rows").alias("rows"), F.sum("new").alias("new"))
+    so_far = Window.partitionBy("window_start").orderBy(BATCH)
+    return added.select(
+        "window_start", F.row_number().over(so_far).cast("bigint").alias("version"), BATCH,
+        F.sum("rows").over(so_far).alias("pv"), F.sum("new").over(so_far).alias("uv"),
+    )
+
+
 def hourly_top_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` most frequent words of each hour, with their change from the hour before."""
     hour = F.date_trunc("hour", "event_time").alias("hour_start")

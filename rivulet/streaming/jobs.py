@@ -142,6 +142,31 @@ def start_token_count_upsert(records: DataFrame, table: str, checkpoint: str, av
     )
 
 
+def build_latest_message(records: DataFrame) -> DataFrame:
+    """The newest record of each key of a topic, and whether it deletes the key (update mode).
+
+    Deleting records stay in the state, so an older record that comes late
+    doesn't bring its key back.
+    """
+    newest = F.max(F.struct("timestamp", "offset", "partition", "value")).alias("newest")
+    latest = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(newest)
+    columns = [F.col(f"newest.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")]
+    return latest.select("topic", "key", *columns, F.col("newest.value").isNull().alias("deleted"))
+
+
+def start_latest_message_per_key(records: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep a table of each key's newest message current, without deleted keys."""
+    prefer_rocksdb_state(records.sparkSession)
+    return start(
+        build_latest_message(records),
+        "update",
+        checkpoint=checkpoint,
+        name="latest_message_per_key",
+        available_now=available_now,
+        foreach_batch=KeyedUpsert(table, ["topic", "key"], deleted="deleted"),
+    )
+
+
 def start_word_count_complete(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep the complete running word count of each batch as a table version."""
     prefer_rocksdb_state(lines.sparkSession)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators.parsing import check_age_lines, check_profile_lines, check_visit_lines, check_word_lines, rejected, valid
 from rivulet.operators.tokenize import tokenize
 from rivulet.operators.windows import window_counts, window_stats, window_vocabulary
+from rivulet.plans.words import minute_results_versions
 from rivulet.session import fresh_dir, prefer_rocksdb_state, use_utc
 from rivulet.sources.kafka import payload, record_view
 from rivulet.sources.sql import sql
@@ -26,10 +27,11 @@ from rivulet.streaming.jobs import (
     build_token_count,
     start_age_enrichment,
     start_ingest_word_lines,
+    start_latest_message_per_key,
     start_token_count_upsert,
     start_word_count_complete,
 )
-from rivulet.streaming.sinks import KeyedUpsert, Snapshots, read_latest, start
+from rivulet.streaming.sinks import KeyedUpsert, PublishOnce, Snapshots, read_latest, start
 
 
 def _run(query: StreamingQuery) -> None:
@@ -257,3 +259,41 @@ def feed_quality_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
     )
     return _latest_or_empty(spark, f"{root}/table", "feed string, hour_start timestamp, lines bigint, bad_lines bigint")
+
+
+def latest_message_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current message of every key of each topic, from a table that follows the message log."""
+    root = _stream_root(spark, "latest_message")
+    records = stream_table(spark, base_dir, "feed_messages")
+    _run_recorded(spark, lambda: start_latest_message_per_key(records, f"{root}/table", f"{root}/checkpoint", available_now=True))
+    table = _latest_or_empty(spark, f"{root}/table", "topic string, key binary, value binary, timestamp timestamp, partition int, offset bigint")
+    text = [F.col(c).cast("string").alias(c) for c in ("key", "value")]
+    return table.select("topic", *text, "timestamp", "partition", "offset")
+
+
+MINUTE_RESULT = "window_start timestamp, version bigint, batch_minute timestamp, pv bigint, uv bigint"
+
+
+def publish_minute_results(results: DataFrame, log: str, progress: str, available_now: bool = False) -> StreamingQuery:
+    """Publish each row of a stream of minute results once to the folder ``log``, which stands in for a topic.
+
+    Records are laid out as for a message log: a ``key`` of minute and version,
+    and the row as JSON in ``value``.
+    """
+    key = F.to_json(F.struct("window_start", "version")).alias("key")
+    records = results.select(key, F.to_json(F.struct(*results.columns)).alias("value"))
+    schema = "key string, value string"
+    writer = PublishOnce(
+        lambda rows: rows.write.mode("append").parquet(log), lambda spark: spark.read.schema(schema).parquet(log), ["key"], f"{progress}/batches"
+    )
+    return start(records, "append", checkpoint=f"{progress}/checkpoint", name="minute_results", available_now=available_now, foreach_batch=writer)
+
+
+def minute_results_changelog(spark: SparkSession, base_dir: str, topic: str = "minute-results") -> DataFrame:
+    """Finished minutes and their later corrections, published to ``topic`` and read back from it."""
+    root = _stream_root(spark, "minute_results")
+    minute_results_versions(spark, base_dir).write.parquet(f"{root}/results")
+    results = spark.readStream.schema(MINUTE_RESULT).parquet(f"{root}/results")
+    _run_recorded(spark, lambda: publish_minute_results(results, f"{root}/{topic}", f"{root}/progress", available_now=True))
+    published = spark.read.schema("key string, value string").parquet(f"{root}/{topic}")
+    return published.select(F.from_json("value", MINUTE_RESULT).alias("row")).select("row.*")

@@ -1,8 +1,8 @@
 """Starting streaming queries and writing their output durably.
 
 ``start`` wires a streaming DataFrame to a sink with an output mode, trigger,
-query name and checkpoint.  Three ``foreachBatch`` writers make update and
-complete output into tables that survive restarts:
+query name and checkpoint.  ``foreachBatch`` writers make its output into
+tables and logs that survive restarts:
 
 * ``BatchFolders`` writes each micro-batch to its own folder named by batch id;
   a batch replayed after a failure is skipped if its folder is complete, so it
@@ -10,7 +10,8 @@ complete output into tables that survive restarts:
 * ``KeyedUpsert`` merges each batch's changed rows into a table keyed by the
   given columns.  Update mode emits running totals, so a merge replaces rows and
   a replayed batch changes nothing;
-* ``Snapshots`` keeps the complete result of the latest batch.
+* ``Snapshots`` keeps the complete result of the latest batch;
+* ``PublishOnce`` adds records to a message log, each once.
 
 Tables written by ``KeyedUpsert`` and ``Snapshots`` are folders of versions
 ``v=<batch id>``; ``read_latest`` reads the newest committed one.  A replayed
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,11 +161,15 @@ class KeyedUpsert:
     so all others stay in the folders of earlier versions.  A folder that this
     writer made is deleted once neither the newest version nor the one before
     uses it.  The number of buckets is part of the table and must not change.
+
+    ``deleted`` names a boolean column of the batch, not stored, that marks keys
+    to remove from the table.
     """
 
-    def __init__(self, path: str, keys: list[str], buckets: int = BUCKETS):
+    def __init__(self, path: str, keys: list[str], buckets: int = BUCKETS, deleted: str | None = None):
         self.path = path
         self.keys = keys
+        self.deleted = deleted
         self.buckets = buckets
         self.made: list[str] = []
 
@@ -175,22 +181,25 @@ class KeyedUpsert:
         before = _bucket_folders(spark, f"{self.path}/v={versions[-1]}") if versions else {}
         bucket = lambda: F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         attempt = f"v={batch_id}/{uuid.uuid4().hex}"
-        batch = batch.persist()
+        # Dealt anew, as Spark can't keep a batch in memory that comes sorted from a streaming aggregation.
+        batch = batch.repartition(bucket()).persist()
         try:
             touched = [str(r[0]) for r in batch.select(bucket()).distinct().collect()]
-            merged = batch
+            merged = batch.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else batch
             if earlier := [f"{self.path}/{before[b]}" for b in touched if b in before]:
-                current = spark.read.schema(batch.schema).parquet(*earlier)
+                current = spark.read.schema(merged.schema).parquet(*earlier)
                 changed = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
                 # NULL is a key value here (records without a key form one group).
                 same = [current[k].eqNullSafe(changed[f"__k_{k}"]) for k in self.keys]
-                merged = current.join(changed, reduce(lambda a, b: a & b, same), "left_anti").unionByName(batch)
+                merged = current.join(changed, reduce(lambda a, b: a & b, same), "left_anti").unionByName(merged)
             if touched:
                 merged.withColumn(_BUCKET, bucket()).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{attempt}")
         finally:
             batch.unpersist()
         written = {b: f"{attempt}/{_BUCKET}={b}" for b in touched}
-        after = before | written
+        if self.deleted:
+            written = {b: folder for b, folder in written.items() if _exists(spark, f"{self.path}/{folder}")}
+        after = {b: folder for b, folder in before.items() if b not in touched} | written
         write_text(spark, f"{self.path}/v={batch_id}/{_FOLDERS}", json.dumps(after))
         _mark_committed(spark, f"{self.path}/v={batch_id}")
         self.made += written.values()
@@ -201,6 +210,34 @@ class KeyedUpsert:
             self.made.remove(folder)
 
 
+class PublishOnce:
+    """``foreachBatch`` writer that adds each record to a log once, although batches may be replayed.
+
+    ``send`` appends a DataFrame to the log and ``published`` reads it back;
+    rows are recognised by their ``keys``, which are never NULL.  Small files in
+    ``progress`` tell which batches were begun and which are done.  Only a batch
+    that was begun and not done, because the job stopped in it, looks up what
+    the log already holds.
+    """
+
+    def __init__(self, send: Callable[[DataFrame], None], published: Callable[[SparkSession], DataFrame], keys: list[str], progress: str):
+        self.send = send
+        self.published = published
+        self.keys = keys
+        self.progress = progress
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        begun, done = f"{self.progress}/{batch_id}.begun", f"{self.progress}/{batch_id}.done"
+        if _exists(spark, done):
+            return
+        if _exists(spark, begun):
+            batch = batch.join(self.published(spark).select(*self.keys), self.keys, "left_anti").select(*batch.columns)
+        write_text(spark, begun, "")
+        self.send(batch)
+        write_text(spark, done, "")
+
+
 class Snapshots:
     """``foreachBatch`` writer keeping the complete result of each batch as a version."""
 

@@ -7,7 +7,7 @@ from rivulet.plans.catalog import JOBS
 # Run a stream or write state when built, so they have no single plan to inspect.
 RUN_WHEN_BUILT = {
     "ingest_word_lines_table", "word_count_upsert_table", "kafka_line_publish",
-    "feed_quality_by_hour",
+    "feed_quality_by_hour", "landed_feed_tables", "minute_results_changelog", "latest_message_per_key",
     "resume_minute_pv_uv_after_stop", "resume_interval_join_after_stop",
     "word_count_complete", "kafka_word_count_update", "kafka_messages_per_key", "kafka_record_view",
     "age_stream_enrichment", "arrival_minute_vocabulary", "arrival_minute_word_counts", "event_window_pv_uv_sorted",
