@@ -77,14 +77,20 @@ def letter_model(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def decode(word: str, model: np.ndarray, spaced: bool = False) -> str:
+def decode(word: str, model: list[float], spaced: bool = False) -> str:
     """The most likely spelling of a disguised word: Viterbi search with the last two letters as state.
 
     Repeated letters may stand for one.  Letters that were ``spaced`` may be several words.
+    ``model`` is the flat table of ``letter_model``.
     """
     runs = [(char, len(list(run))) for char, run in groupby(word.lower())]
     paths = {(0, 0): (0.0, None)}
     for k, (char, n) in enumerate(runs):
+        if n == 1 and len(paths) == 1 and not spaced and char not in LOOK_ALIKES:
+            # One path and nothing to choose: no score can change the outcome.
+            [((_, b), (score, before))] = paths.items()
+            paths = {(b, ord(char) - 96 if "a" <= char <= "z" else 0): (score, (before, char))}
+            continue
         options = [letter * size for letter in LOOK_ALIKES.get(char, char) for size in {min(n, 2), 1}]
         if spaced:
             options += [" ".join(option) for option in options if len(option) == 2]
@@ -97,12 +103,12 @@ def decode(word: str, model: np.ndarray, spaced: bool = False) -> str:
                 x, y, total = a, b, score - BOUNDARY * option.count(" ")
                 for letter in option:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                    total += model[x, y, code]
+                    total += model[x * 729 + y * 27 + code]
                     x, y = y, code
                 if total > step.get((x, y), (-np.inf,))[0]:
                     step[x, y] = total, (before, option)
         paths = step
-    _, best = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])
+    _, best = max(((score + model[a * 729 + b * 27], path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])
     parts = []
     while best:
         best, option = best
@@ -110,13 +116,13 @@ def decode(word: str, model: np.ndarray, spaced: bool = False) -> str:
     return "".join(reversed(parts))
 
 
-def decode_spaced(letters: str, model: np.ndarray) -> str:
+def decode_spaced(letters: str, model: list[float]) -> str:
     """The spellings of letters set apart: as likely words, as one word, and as one word next to one-letter words."""
     parts = {letters[a:b] for a in (0, letters[0] in ALONE) for b in (len(letters), len(letters) - (letters[-1] in ALONE))}
     return " ".join([decode(letters, model, spaced=True), *(decode(part, model) for part in sorted(parts))])
 
 
-def restore(text: str, model: np.ndarray, seen: dict[str, str]) -> str:
+def restore(text: str, model: list[float], seen: dict[str, str]) -> str:
     """``text``, followed by the plain spellings of its disguised words; ``seen`` remembers them."""
     lower, added = text.lower(), []
     spaced = {m[0]: m[1] for m in _SPACED.finditer(lower)}
@@ -137,7 +143,7 @@ def restore(text: str, model: np.ndarray, seen: dict[str, str]) -> str:
     return " ".join([text, *added])
 
 
-def _restored(texts: pa.Array, model: np.ndarray, seen: dict[str, str]) -> pa.Array:
+def _restored(texts: pa.Array, model: list[float], seen: dict[str, str]) -> pa.Array:
     return pa.array([restore(t or "", model, seen) for t in texts.to_pylist()], pa.large_string())
 
 
@@ -176,6 +182,12 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(k, 256)
 
 
+def _labelled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+    """Features and label of each text of a batch of (cells, toxic)."""
+    for cells, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+        yield cells.values.to_numpy(), toxic
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> dict[str, np.ndarray]:
     """Learn from the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -183,12 +195,21 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """
     letters = letter_model(docs, text)
     known = docs.select(doc_id, text).join(small_keys(saved(labels.where("toxic is not null").select(doc_id, "toxic"), "labels")), doc_id)
-    known = saved(known.select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")), "labelled")
+    known = known.select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, seen = np.zeros((2, CELLS + 1), np.int64), {}
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = letters.ravel().tolist(), {}
         for part in _parts(batches):
-            for cells, toxic in zip(_features(_restored(part.column(0), letters, seen)), part.column(1).to_pylist(), strict=True):
+            cells = pa.array([c.astype(np.int32) for c in _features(_restored(part.column(0), model, seen))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([cells, part.column(1)], ["cells", "toxic"])
+
+    # Texts are decoded once; counting and grading read their features.
+    known = saved(known.mapInArrow(extract, "cells array<int>, toxic int"), "labelled")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, CELLS + 1), np.int64)
+        for batch in batches:
+            for cells, toxic in _labelled(batch):
                 found[toxic, cells] += 1
                 found[toxic, CELLS] += 1
         cells = np.flatnonzero(found.any(axis=0))
@@ -204,9 +225,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each labelled text by the features of all others."""
         clean, toxic = shared.value
-        found, seen = np.zeros((2, STEPS), np.int64), {}
-        for part in _parts(batches):
-            for cells, own in zip(_features(_restored(part.column(0), letters, seen)), part.column(1).to_pylist(), strict=True):
+        found = np.zeros((2, STEPS), np.int64)
+        for batch in batches:
+            for cells, own in _labelled(batch):
                 found[own, _step_of(_weights(toxic[cells] - own, clean[cells] - (1 - own), totals))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(STEPS)), *map(pa.array, found)], ["step", "clean", "toxic"])
 
@@ -235,7 +256,7 @@ def toxicity_scores(docs: DataFrame, model: dict[str, np.ndarray], doc_id: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, weights, scores = (shared.value[k] for k in ("letters", "weights", "scores"))
+        letters, weights, scores = shared.value["letters"].ravel().tolist(), shared.value["weights"], shared.value["scores"]
         seen: dict[str, str] = {}
         for part in _parts(batches):
             steps = [_step_of(weights[cells]) for cells in _features(_restored(part.column(1), letters, seen))]
