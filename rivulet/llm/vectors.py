@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import saved, small_keys
 
 # Vectors that train the centres and codes, vectors aimed at per list, most lists, parts of a code.
 SAMPLE = 20_000
@@ -55,6 +55,11 @@ def _codes(rest: np.ndarray, books: list[np.ndarray]) -> tuple[np.ndarray, np.nd
     return codes.astype(np.uint8), np.linalg.norm(rest - decoded, axis=1)
 
 
+def _view(x: np.ndarray, d: int) -> np.ndarray:
+    """The first ``d`` components of each row, filled up with zeros: no two rows are farther apart in it than they are."""
+    return x[:, :d] if x.shape[1] >= d else np.pad(x, ((0, 0), (0, d - x.shape[1])))
+
+
 def _local_classes(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that hold together what ``near`` connects between ``left`` and ``right``, one per vector at most."""
     low = np.iinfo(np.int64).max
@@ -77,9 +82,10 @@ def near_duplicate_vectors(
     Returns ``vec_id`` (a whole number), ``n_links``, ``component_id`` (the
     smallest id reachable by links) and ``kept`` (whether that is its own).
     Vectors with null label, of length zero, null or with null or non-finite
-    components link with nothing.  Vectors of another dimension than most are
-    treated likewise.  At most ``sample`` vectors train the index; all are
-    indexed and all search it.  Ids must be unique.  Other columns are ignored.
+    components link with nothing, and vectors of different dimensions have no
+    cosine.  At most ``sample`` vectors of the commonest dimension train the
+    index; all vectors are indexed, those of other dimensions by as many
+    components, and all search it.  Ids must be unique.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(embedding).cast("array<double>").alias("v"))
@@ -89,8 +95,8 @@ def near_duplicate_vectors(
     sizes = usable.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "d").first()
     if sizes is None:
         return rows.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("v") == sizes["d"])
-    drawn = usable.orderBy(F.xxhash64("id")).limit(sample).select("v").toArrow().to_pandas()["v"]
+    d = sizes["d"]
+    drawn = usable.where(F.size("v") == d).orderBy(F.xxhash64("id")).limit(sample).select("v").toArrow().to_pandas()["v"]
     x = np.array(drawn.tolist())
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     centres = _centres(x, int(np.clip(sizes["n"] // LIST_SIZE, 1, min(MOST_LISTS, len(x)))))
@@ -103,28 +109,29 @@ def near_duplicate_vectors(
     def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each vector once in its own list, and once for every list it searches."""
         centres, books = index.value
-        for part in parts:
+        for size, part in ((size, rows) for rows in parts for size, rows in rows.groupby(rows["v"].str.len())):
             for at in range(0, len(part), 1024):
                 own = part.iloc[at : at + 1024]
-                x = np.array(own["v"].tolist())
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                whole = np.array(own["v"].tolist())
+                whole /= np.linalg.norm(whole, axis=1, keepdims=True)
+                x = _view(whole, d)
                 away = (x**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * x @ centres.T
                 home = away.argmin(1)
                 codes, error = _codes(x - centres[home], books)
                 between = gaps[home] if gaps is not None else np.stack([np.linalg.norm(centres - centres[h], axis=1) for h in home])
                 who, where = np.nonzero(away - away[np.arange(len(x)), home][:, None] <= 2 * reach * between + 1e-9)
-                packed = [v.tobytes() for v in x]
-                lists = {"id": own["id"].to_numpy(), "label": own["label"].to_numpy(), "list": home, "home": True, "v": packed, "code": [c.tobytes() for c in codes], "error": error}
+                packed = [v.tobytes() for v in whole]
+                lists = {"id": own["id"].to_numpy(), "label": own["label"].to_numpy(), "size": np.full(len(own), size), "list": home, "home": True, "v": packed, "code": [c.tobytes() for c in codes], "error": error}
                 yield pd.DataFrame(lists)
-                yield pd.DataFrame({k: np.asarray(v, object)[who] if k == "v" else np.asarray(v)[who] for k, v in lists.items() if k in ("id", "label", "v")} | {"list": where, "home": False, "code": b"", "error": 0.0})
+                yield pd.DataFrame({k: np.asarray(v, object)[who] if k == "v" else np.asarray(v)[who] for k, v in lists.items() if k in ("id", "label", "size", "v")} | {"list": where, "home": False, "code": b"", "error": 0.0})
 
     kind = vectors.schema[label].dataType.simpleString()
-    placed = saved(usable.mapInPandas(place, f"id long, label {kind}, list int, home boolean, v binary, code binary, error double"), "placed")
+    placed = saved(usable.mapInPandas(place, f"id long, label {kind}, size int, list int, home boolean, v binary, code binary, error double"), "placed")
     # Long lists are cut into blocks, and so are the vectors that search them; every pair of blocks is one group.
-    counts = placed.groupBy("label", "list").agg(
+    counts = placed.groupBy("label", "size", "list").agg(
         *[F.ceil(F.count(F.when(F.col("home") == side, 1)) / BLOCK).alias(name) for side, name in ((True, "held"), (False, "asking"))]
     )
-    blocks = placed.join(F.broadcast(counts) if len(centres) <= MOST_LISTS else counts, ["label", "list"]).where("held > 0 and asking > 0")
+    blocks = placed.join(small_keys(saved(counts, "lists")), ["label", "size", "list"]).where("held > 0 and asking > 0")
     slot = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     held = blocks.where("home").withColumn("a", slot("held")).withColumn("b", F.explode(every("asking")))
@@ -140,7 +147,7 @@ def near_duplicate_vectors(
             for at in range(0, len(asking), 512):
                 part = asking.iloc[at : at + 512]
                 x = np.frombuffer(b"".join(part["v"])).reshape(len(part), -1)
-                rest = np.array_split(x - centres[held["list"].iloc[0]], len(books), axis=1)
+                rest = np.array_split(_view(x, d) - centres[held["list"].iloc[0]], len(books), axis=1)
                 far = np.zeros((len(part), len(held)))
                 for r, book, code in zip(rest, books, codes.T, strict=True):
                     far += ((r**2).sum(1)[:, None] + (book**2).sum(1) - 2 * r @ book.T)[:, code]
@@ -154,7 +161,7 @@ def near_duplicate_vectors(
                 out += ((a, b, 0) for a, b in _local_classes(near, own, ids))
         return pd.DataFrame(out, columns=["a", "b", "n"])
 
-    keys = ["label", "list", "a", "b"]
+    keys = ["label", "size", "list", "a", "b"]
     columns = [*keys, "id", "v", "code", "error"]
     # Fresh columns: both sides come from one table.
     asking = asking.select(*columns).toDF(*(f"q_{c}" for c in columns)).toDF(*columns)

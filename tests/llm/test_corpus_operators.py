@@ -185,6 +185,20 @@ def test_vector_classes_match_all_pairs(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_dimension_link_among_themselves(spark):
+    rng = np.random.default_rng(5)
+    vectors = []
+    for size, n in ((8, 40), (3, 12), (1, 3), (30, 12)):
+        base = rng.normal(size=(n, size))
+        vectors += [*base, *(base * 2), *(base + rng.normal(size=base.shape) * 0.02)]
+    df = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = [v / np.linalg.norm(v) for v in vectors]
+    near = np.array([[len(a) == len(b) and a @ b >= 0.98 for a in unit] for b in unit])
+    want = classes(len(vectors), lambda a, b: near[a, b])
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(df).collect()}
+    assert got == {k: (int(near[k].sum()) - 1, want[k]) for k in range(len(vectors))}
+
+
 def test_licence_notices(spark):
     lines = ["Text.\nLicensed under the Apache License, Version 2.0.\nMore.", "licensed under  CC BY-SA 4.0", "Her licence expired.", None, "", "Licensed under the Apache License, Version 1.1"]
     rows = licence_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
