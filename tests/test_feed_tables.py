@@ -4,6 +4,7 @@ All lines and messages are made up for the tests.
 """
 
 import random
+import re
 import tempfile
 from datetime import datetime, timedelta
 
@@ -112,3 +113,17 @@ def test_names_one_edit_apart(spark):
     pairs = one_edit_apart(spark.createDataFrame([(n,) for n in names], "x string"), spark.createDataFrame([(n,) for n in names], "y string"), "x", "y")
     found = list(map(tuple, pairs.collect()))
     assert sorted(found) == sorted((a, b) for a in names for b in names if a != b and near(a, b))
+
+
+def test_more_names_are_compared_in_more_tasks(spark, capsys):
+    rng = random.Random(5)
+    known = sorted({"".join(rng.choices("abcd", k=8)) for _ in range(900)})
+    misspelt = sorted({name[:k] + name[k + 1 :] for name in known[:300] for k in (0, 4)})
+    few, many = (spark.createDataFrame([(n,) for n in names], f"{c} string") for names, c in ((misspelt, "x"), (known, "y")))
+    pairs = one_edit_apart(few, many, "x", "y", keys_per_task=500)
+    shortened = {(n[:k] + n[k + 1 :], n) for n in known for k in range(len(n))}
+    assert sorted(map(tuple, pairs.collect())) == sorted((short, n) for short, n in shortened if short in set(misspelt))
+    pairs.explain()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(key#\d+L, (\d+)\)", capsys.readouterr().out)}
+    keys = sum(3 * len(n) + 1 for n in misspelt) + sum(len(n) + 1 for n in known)
+    assert len(tasks) == 1 and keys / 500 <= tasks.pop() < keys / 500 + 1
