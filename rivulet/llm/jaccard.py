@@ -39,6 +39,9 @@ LEADS = 4
 # Shingles that cut hashes may add to what two small sets have in common.
 NARROW = 3
 
+# Documents among which a task looks for frequent shingles.
+REPORTED = 10_000
+
 # Texts hashed at a time within an Arrow batch.
 TEXTS = 256
 
@@ -77,21 +80,27 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> tuple[np.ndarra
     can each hold that fraction of all shingles.
     """
 
+    def report(found: list[tuple[np.ndarray, np.ndarray]], total: int, rows: int) -> pa.RecordBatch:
+        values, where = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+        times = np.bincount(where, np.concatenate([t for _, t in found]), len(values)).astype(np.int64)
+        keep = times > rows / 2048
+        return pa.RecordBatch.from_arrays(
+            [pa.array([None, *values[keep].view(np.int64).tolist()], pa.int64()), pa.array([total, *times[keep].tolist()], pa.int64())], ["shingle", "n"]
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, total = [], 0
-            for part in _slices([batch]):
-                shingles, at = shingles_of(part.column(0), words)
-                sets = [distinct(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-                values, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-                total += int(times.sum())
-                found.append((values[times > 1], times[times > 1]))
-            values, where = np.unique(np.concatenate([v for v, _ in found] or [np.zeros(0, np.uint64)]), return_inverse=True)
-            times = np.bincount(where, np.concatenate([t for _, t in found] or [np.zeros(0)]), len(values)).astype(np.int64)
-            keep = times > batch.num_rows / 2048
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *values[keep].view(np.int64).tolist()], pa.int64()), pa.array([total, *times[keep].tolist()], pa.int64())], ["shingle", "n"]
-            )
+        found, total, rows = [], 0, 0
+        for part in _slices(batches):
+            shingles, at = shingles_of(part.column(0), words)
+            sets = [distinct(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            values, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+            found.append((values[times > 1], times[times > 1]))
+            total, rows = total + int(times.sum()), rows + part.num_rows
+            if rows >= REPORTED:
+                yield report(found, total, rows)
+                found, total, rows = [], 0, 0
+        if found:
+            yield report(found, total, rows)
 
     counts = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = saved(counts, "shingle_counts")

@@ -32,6 +32,9 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 # Numbers that describe a span.
 FEATURES = 13
 
+# Texts whose spans a task holds at a time.
+TEXTS = 256
+
 # Proposed spans that train the trees, precision that known spans must reach, and steps of the scores from 0 to 1.
 SAMPLE = 20_000
 PRECISION = 0.95
@@ -151,6 +154,12 @@ def proposals(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, in
     return found, [(*s, _describe(text, *s[:3])) for s in judged]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(k, TEXTS)
+
+
 def _steps(trees: list[list], about: np.ndarray, half: np.ndarray) -> np.ndarray:
     """The score step of each span, by the trees that did not learn from its half."""
     scores = np.where(half == 0, boosting.predict(trees[0], about), boosting.predict(trees[1], about))
@@ -184,7 +193,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     named = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in sorted(spans, key=order)]
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             strict, open_spans = [], []
             for value in batch.column(1):
                 body = value.as_py() or ""
@@ -218,7 +227,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     limits = {k: _threshold(*steps.T) for k, steps in zip(KINDS, table.reshape(len(KINDS), STEPS, 2), strict=True)}
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             spans = []
             for strict, judged in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 kept = [(s["kind"], s["start"], s["end"]) for s in strict]

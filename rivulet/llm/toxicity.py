@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.hashing import distinct, mix, span_hashes, text_buffer, word_spans
-from rivulet.llm.storage import saved, small_keys
+from rivulet.llm.storage import limit_batches, saved, small_keys
 
 # Characters that stand for letters in disguised words.
 LOOK_ALIKES = {
@@ -193,6 +193,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     All labelled rows count.  The feature table has a fixed size.
     """
+    limit_batches(docs.sparkSession)
     letters = letter_model(docs, text)
     known = docs.select(doc_id, text).join(small_keys(saved(labels.where("toxic is not null").select(doc_id, "toxic"), "labels")), doc_id)
     known = known.select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))

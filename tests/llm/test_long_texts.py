@@ -5,9 +5,11 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from rivulet.llm.jaccard import near_duplicate_classes
 from rivulet.llm.personal_data import Taken, personal_data, proposals, redact_documents, strict_spans
+from rivulet.llm.storage import BATCH_BYTES, limit_batches, saved
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -69,3 +71,25 @@ def test_taken_stretches():
     assert [taken.leaves(a, b) for a, b in ((0, 5), (4, 6), (9, 12), (10, 20), (10, 21), (21, 30))] == [True, False, False, True, False, True]
     taken.add(12, 15)
     assert not taken.leaves(14, 16) and taken.leaves(15, 20)
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    docs = spark.range(0, 4000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 4000) AS text")
+    found = saved(docs.mapInArrow(sizes, "rows long, bytes long"), "sizes").collect()
+    assert sum(r["rows"] for r in found) == 4000
+    assert max(r["bytes"] for r in found) <= BATCH_BYTES + 10_000
+
+
+def test_a_chosen_batch_limit_stays(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "123456")
+    try:
+        limit_batches(spark)
+        assert spark.conf.get(key) == "123456"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
