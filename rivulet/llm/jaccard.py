@@ -10,11 +10,14 @@ cent of their union.  Sets are compared by 64-bit shingle hashes.
 3. An index entry is skipped, without looking at the sets, if its position and
    its set's size rule out enough overlap with the other set.  A bitmap with
    about one bit a shingle rules out most of the other pairs.
-4. Every index list first compares its sets with a few leading ones.  A set
-   that links to one takes over that set's class, and with it all that is
-   already known of the class's links.  Only lists in which several classes
-   are left are searched further, and only across classes.  So a large group
-   of near copies costs comparisons in proportion to its size.
+4. Every index list first compares its sets with a few leading ones: those
+   with the fewest rare shingles, since what copies have of their own is rare
+   and the least changed copy links to most others.  A set that links to one
+   takes over that set's class, and with it all that is already known of the
+   class's links.  Only lists in which several classes are left are searched
+   further, and only across classes.  A set too far from the leading ones has
+   so many rare shingles that its position rules out most others as well, so
+   few pairs of a large group of near copies are ever looked at.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from rivulet.llm.storage import passing, saved, small_keys
 # Most shingles for which a frequency is broadcast, at 9 bytes each.
 FREQUENT = 1 << 21
 
-# Sets of each index list that all others of the list are compared with first.
+# Sets of each index list that all others of the list are compared with first, one from each random share of it.
 LEADS = 4
 
 # Shingles that cut hashes may add to what two small sets have in common.
@@ -254,7 +257,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int,
 
     may = lambda x, y: _may_link(percent, F.col(f"{x}n"), F.col(f"{x}at"), F.col(f"{y}n"), F.col(f"{y}at"))
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    lead = lambda k: F.min_by(F.struct("doc", "n", "at"), F.xxhash64(F.lit(k), "doc", "shingle"))
+    share = F.pmod(F.xxhash64("doc"), F.lit(LEADS))
+    lead = lambda k: F.min_by(F.struct("doc", "n", "at"), F.struct(share != k, "at", "doc"))
     leads = index.groupBy("shingle").agg(F.array_distinct(F.array(*[lead(k) for k in range(LEADS)])).alias("leads"))
     led = index.join(leads, "shingle").select("doc", "n", "at", F.explode("leads").alias("lead")).where(F.col("doc") != F.col("lead.doc"))
     compared = led.where(may("", "lead.")).select(*ordered("doc", "lead.doc")).distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm import boosting
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import saved, small_keys
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -257,12 +257,21 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def redact_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with all personal data in ``text`` replaced by its kind; ids must be unique."""
+    """``docs`` with all personal data in ``text`` replaced by its kind; ids must be unique.
+
+    Only documents in which something was found meet their spans in a shuffle;
+    all others pass straight through.
+    """
     found = personal_data(docs, doc_id, text).where(F.size("spans") > 0).select(F.col(doc_id).alias("found_in"), "spans")
+    found = saved(found, "found")
+    ids = small_keys(found.select("found_in"))
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else redact(t, [(x["kind"], x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans, strict=True)])
+        return pd.Series([redact(t, [(x["kind"], x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans, strict=True)])
 
-    joined = docs.select(F.struct("*").alias("doc")).join(found, F.col(f"doc.{doc_id}") == F.col("found_in"), "left")
-    return joined.select(F.col("doc").withField(text, redacted(f"doc.{text}", "spans")).alias("doc")).select("doc.*")
+    rows, same = docs.select(F.struct("*").alias("doc")), F.col(f"doc.{doc_id}") == F.col("found_in")
+    clean = rows.join(ids, same, "left_anti")
+    changed = rows.join(ids, same, "left_semi").join(found, same)
+    changed = changed.select(F.col("doc").withField(text, redacted(f"doc.{text}", "spans")).alias("doc"))
+    return clean.union(changed).select("doc.*")
